@@ -61,3 +61,11 @@ def merge_current(stored: DataFrame, new_ratings: DataFrame) -> DataFrame:
     """
     incoming = current_ratings_stored(new_ratings)
     return _reduce(stored.select(*STORED_COLUMNS).unionByName(incoming), F.sum("n_lines"))
+
+
+def combine_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge two reduced tables of current ratings (both with ``line_no`` and ``n_lines``)."""
+    return _reduce(
+        stored.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS)),
+        F.sum("n_lines"),
+    )

@@ -164,3 +164,26 @@ def request_coverage(requests: DataFrame, current: DataFrame) -> DataFrame:
         F.coalesce("unknown_movie", F.lit(0)).alias("unknown_movie"),
         F.coalesce("servable", F.lit(0)).alias("servable"),
     )
+
+
+def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct users per movie by HyperLogLog++ (relative standard deviation ``rsd``).
+
+    One fixed-size sketch per movie, merged map-side, so a movie rated by a third of
+    all users costs the same memory as any other.
+    """
+    return ratings.groupBy("movie_id").agg(
+        F.approx_count_distinct("user_id", rsd).cast("long").alias("raters")
+    )
+
+
+def approx_rating_median(current: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Exact rating count and an approximate median per movie.
+
+    ``percentile_approx`` returns a value that occurs in the data with rank error
+    at most n / accuracy, from a bounded-size quantile summary per movie.
+    """
+    return current.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("rating", 0.5, accuracy).alias("median"),
+    )

@@ -124,3 +124,11 @@ def similar_movies(
     return pear.similar_movies(
         load_current(spark, data_dir), load_catalogue(spark, data_dir), query_movie, n
     )
+
+
+def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_distinct_raters(load_ratings(spark, data_dir))
+
+
+def approx_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_rating_median(load_current(spark, data_dir))

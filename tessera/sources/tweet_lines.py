@@ -59,10 +59,14 @@ def parse_tweet_lines(lines: DataFrame) -> DataFrame:
 
 def tweets(lines: DataFrame) -> DataFrame:
     """One row per post id, from its lowest valid line."""
+    return first_capture(parse_tweet_lines(lines))
+
+
+def first_capture(parsed: DataFrame) -> DataFrame:
+    """Valid parsed lines reduced to one row per post id, the lowest line number winning."""
     first = F.min(F.struct("line_no", "text", "created_at")).alias("first")
     return (
-        parse_tweet_lines(lines)
-        .where(F.col("reason").isNull())
+        parsed.where(F.col("reason").isNull())
         .groupBy("tweet_id")
         .agg(first)
         .select("tweet_id", "first.text", "first.created_at", "first.line_no")
