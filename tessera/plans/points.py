@@ -121,3 +121,60 @@ def write_point_membership(spark: SparkSession, data_dir: str, k: int = 5) -> Da
 
 def point_cluster_summary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return km.cluster_summary(run_point_kmeans(spark, data_dir, k))
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL for the first k-means round (k = 5, seed 31), over a view named
+# points; each query restates its rule independently of the Spark plan.
+
+START_CTE = f"""{pt.VALID_POINTS_CTE},
+hashed AS (
+  SELECT point_id, x, y,
+         ('0x' || substr(md5('31:' || point_id::VARCHAR), 1, 8))::BIGINT AS h
+  FROM valid_points
+),
+centres AS (
+  SELECT row_number() OVER (ORDER BY h, point_id)::INTEGER AS cluster, point_id, x, y
+  FROM hashed ORDER BY h, point_id LIMIT 5
+),
+distances AS (
+  SELECT p.point_id, c.cluster,
+         sqrt((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS distance
+  FROM valid_points p CROSS JOIN centres c
+),
+assigned AS (
+  SELECT point_id, cluster, distance FROM (
+    SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY distance, cluster) AS rn
+    FROM distances) WHERE rn = 1
+),
+centroids AS (
+  SELECT a.cluster, avg(p.x) AS x, avg(p.y) AS y, count(*) AS n
+  FROM assigned a JOIN valid_points p USING (point_id) GROUP BY a.cluster
+)"""
+
+SAMPLE_CENTRES_SQL = f"""
+WITH {START_CTE}
+SELECT cluster, point_id, x, y FROM centres
+"""
+
+POINT_CENTRE_DISTANCES_SQL = f"""
+WITH {START_CTE}
+SELECT point_id, cluster, distance FROM distances
+"""
+
+ASSIGN_POINTS_SQL = f"""
+WITH {START_CTE}
+SELECT point_id, cluster, distance FROM assigned
+"""
+
+POINT_CENTROIDS_SQL = f"""
+WITH {START_CTE}
+SELECT cluster, x, y, n FROM centroids
+"""
+
+POINT_SSE_SQL = f"""
+WITH {START_CTE}
+SELECT count(*) AS points,
+       sum((p.x - c.x) * (p.x - c.x) + (p.y - c.y) * (p.y - c.y)) AS sse
+FROM assigned a JOIN valid_points p USING (point_id) JOIN centroids c USING (cluster)
+"""

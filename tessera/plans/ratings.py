@@ -132,3 +132,169 @@ def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rating_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.approx_rating_median(load_current(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# The same queries in DuckDB SQL over views named after the raw tables; they
+# restate each rule independently of the Spark plans and serve as test oracles.
+
+CURRENT_CTE = f"""{rl.RATING_PARSE_CTE},
+{ml.CATALOGUE_CTE},
+current_ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY rated_at DESC NULLS LAST, line_no DESC) AS rn,
+         count(*) OVER (PARTITION BY user_id, movie_id) AS n_lines
+  FROM ratings
+),
+current AS (
+  SELECT user_id, movie_id, rating, rated_at, n_lines FROM current_ranked WHERE rn = 1
+)"""
+
+CURRENT_RATINGS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT user_id, movie_id, rating, rated_at, n_lines FROM current
+"""
+
+RATING_DISTINCT_COUNTS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT (SELECT count(*) FROM ratings) AS lines,
+       (SELECT count(*) FROM current) AS ratings,
+       (SELECT count(DISTINCT user_id) FROM current) AS users,
+       (SELECT count(DISTINCT movie_id) FROM current) AS movies,
+       (SELECT count(DISTINCT movie_id) FROM current
+         WHERE movie_id NOT IN (SELECT movie_id FROM catalogue)) AS uncatalogued
+"""
+
+MOVIE_RATING_STATS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT c.movie_id, count(*) AS n, avg(rating) AS mean,
+       CASE WHEN count(*) > 1 THEN stddev_samp(rating) END AS stddev,
+       min(rating) AS min, max(rating) AS max,
+       min(rated_at) AS first_at, max(rated_at) AS last_at,
+       any_value(k.title) AS title, any_value(k.genres) AS genres
+FROM current c LEFT JOIN catalogue k USING (movie_id)
+GROUP BY c.movie_id
+"""
+
+GENRE_RATING_STATS_SQL = f"""
+WITH {CURRENT_CTE},
+pieces AS (
+  SELECT DISTINCT movie_id, g AS genre
+  FROM catalogue, unnest(string_split(genres, '|')) AS t(g) WHERE g <> ''
+),
+per_movie AS (SELECT movie_id, count(*) AS n, sum(rating) AS total FROM current GROUP BY movie_id)
+SELECT genre, count(*) AS movies, sum(n)::BIGINT AS ratings, sum(total) / sum(n) AS mean
+FROM pieces JOIN per_movie USING (movie_id)
+GROUP BY genre
+"""
+
+USER_ACTIVITY_STATS_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT user_id, count(*) AS n, sum(n_lines)::BIGINT AS lines, avg(rating) AS mean,
+       min(rated_at) AS first_at, max(rated_at) AS last_at
+FROM current GROUP BY user_id
+"""
+
+RATING_HISTOGRAM_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT movie_id, rating, count(*) AS count FROM current GROUP BY movie_id, rating
+"""
+
+DUPLICATE_RATING_PAIRS_SQL = f"""
+WITH {CURRENT_CTE},
+ordered AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY rated_at ASC NULLS FIRST, line_no ASC) AS lo,
+         row_number() OVER (PARTITION BY user_id, movie_id
+                            ORDER BY rated_at DESC NULLS LAST, line_no DESC) AS hi
+  FROM ratings
+)
+SELECT user_id, movie_id, count(*) AS lines, count(DISTINCT rating) AS values,
+       (min(rating) = max(rating)
+        AND (count(rated_at) = 0
+             OR (count(rated_at) = count(*) AND min(rated_at) = max(rated_at)))) AS identical,
+       max(CASE WHEN lo = 1 THEN rating END) AS first_rating,
+       max(CASE WHEN hi = 1 THEN rating END) AS last_rating
+FROM ordered GROUP BY user_id, movie_id HAVING count(*) > 1
+"""
+
+MOVIE_POPULARITY_TOP_SQL = f"""
+WITH {CURRENT_CTE},
+counts AS (SELECT movie_id, count(*) AS ratings FROM current GROUP BY movie_id),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY ratings DESC, movie_id) AS rank FROM counts
+)
+SELECT rank::INTEGER AS rank, r.movie_id, ratings,
+       ratings / (SELECT count(*) FROM current) AS share, k.title
+FROM ranked r LEFT JOIN catalogue k USING (movie_id)
+WHERE rank <= 20
+"""
+
+USER_RATING_HISTORY_SQL = f"""
+WITH {CURRENT_CTE}
+SELECT c.movie_id, rating, rated_at, k.title, k.genres
+FROM current c LEFT JOIN catalogue k USING (movie_id)
+WHERE c.user_id = 1
+"""
+
+REQUEST_COVERAGE_SQL = f"""
+WITH {CURRENT_CTE},
+requests AS (SELECT DISTINCT ON (request_id) request_id, user_id, movie_id FROM rating_requests),
+users AS (SELECT DISTINCT user_id FROM current),
+movies AS (SELECT DISTINCT movie_id FROM current),
+flags AS (
+  SELECT r.request_id,
+         r.user_id IS NULL OR r.movie_id IS NULL AS null_key,
+         r.user_id IS NOT NULL AND u.user_id IS NULL AS unknown_user,
+         r.movie_id IS NOT NULL AND m.movie_id IS NULL AS unknown_movie,
+         u.user_id IS NOT NULL AND m.movie_id IS NOT NULL AS servable
+  FROM requests r
+  LEFT JOIN users u ON r.user_id = u.user_id
+  LEFT JOIN movies m ON r.movie_id = m.movie_id
+)
+SELECT count(*) AS requests,
+       (SELECT count(*) FROM rating_requests) - count(*) AS retries,
+       count(*) FILTER (WHERE null_key) AS null_key,
+       count(*) FILTER (WHERE unknown_user) AS unknown_user,
+       count(*) FILTER (WHERE unknown_movie) AS unknown_movie,
+       count(*) FILTER (WHERE servable) AS servable
+FROM flags
+"""
+
+PEARSON_CTE = f"""{CURRENT_CTE},
+n_users AS (SELECT count(DISTINCT user_id)::DOUBLE AS n FROM current),
+moments AS (
+  SELECT movie_id, sum(rating) AS sx, sum(rating * rating) AS sxx FROM current GROUP BY movie_id
+),
+query_ratings AS (SELECT user_id, rating AS rq FROM current WHERE movie_id = 1),
+co AS (
+  SELECT c.movie_id, sum(c.rating * q.rq) AS sxy, count(*) AS shared
+  FROM current c JOIN query_ratings q USING (user_id) GROUP BY c.movie_id
+),
+query_moments AS (SELECT sx AS sy, sxx AS syy FROM moments WHERE movie_id = 1),
+scores AS (
+  SELECT m.movie_id,
+         CASE WHEN n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+              THEN (n * coalesce(sxy, 0) - sx * sy)
+                   / (sqrt(n * sxx - sx * sx) * sqrt(n * syy - sy * sy)) END AS score,
+         coalesce(shared, 0) AS shared
+  FROM moments m LEFT JOIN co USING (movie_id), n_users, query_moments
+)"""
+
+MOVIE_PEARSON_SCORES_SQL = f"""
+WITH {PEARSON_CTE}
+SELECT movie_id, score, shared FROM scores
+"""
+
+SIMILAR_MOVIES_SQL = f"""
+WITH {PEARSON_CTE},
+ranked AS (
+  SELECT movie_id, score, row_number() OVER (ORDER BY score DESC, movie_id) AS rank
+  FROM scores WHERE score IS NOT NULL AND movie_id <> 1
+)
+SELECT rank::INTEGER AS rank, r.movie_id, score, k.title, k.genres
+FROM ranked r JOIN catalogue k USING (movie_id)
+WHERE rank <= 5
+"""

@@ -128,7 +128,7 @@ HOLDOUT_CUT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ratings before the cut (or untimed), score the later ones."""
     cur = load_current(spark, data_dir)
-    cut = F.lit(HOLDOUT_CUT.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    cut = F.timestamp_seconds(F.lit(int(HOLDOUT_CUT.timestamp())))
     is_train = F.col("rated_at").isNull() | (F.col("rated_at") < cut)
     train_set = cur.where(is_train)
     test_set = cur.where(~is_train)
