@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import jaccard as jc
 from tessera.operators import simjoin as sj
+from tessera.operators.kmedoids import kmedoids
 from tessera.session import read_table
 from tessera.sources import membership_file as mf
 from tessera.sources import tweet_lines as tl
@@ -98,20 +99,7 @@ def run_kmedoids(
     """Seed assignment, candidates from the seed membership, then one sweep of swaps."""
     sets = load_sets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     seeds = jc.collect_medoids(jc.seed_medoids(sets, k), k)
-    members = _seed_members(sets, seeds)
-    if rule == "closest_pair":
-        picks = {c: b for c, b, _, _ in sj.closest_pairs(members)}
-    elif rule == "second_member":
-        picks = dict(sj.second_members(members))
-    else:
-        raise ValueError(f"unknown candidate rule {rule!r}")
-    members.unpersist()
-    tokens = {
-        r.tweet_id: list(r.tokens)
-        for r in sets.where(F.col("tweet_id").isin(list(picks.values()))).collect()
-    }
-    candidates = {c: (tid, tokens[tid]) for c, tid in picks.items()}
-    return jc.sweep(sets, seeds, candidates, accept=accept)
+    return kmedoids(sets, seeds, rule, accept)
 
 
 def tweet_kmedoids(spark: SparkSession, data_dir: str) -> DataFrame:
