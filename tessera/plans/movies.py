@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import vector_kmeans as vk
+from tessera.operators.pearson import all_neighbours
 from tessera.operators.rating_stats import genre_pieces
 from tessera.plans.ratings import load_catalogue, load_current
 
@@ -50,3 +51,8 @@ def cluster_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.join(sizes, "cluster").select(
         "cluster", "genre", "movies", (F.col("movies") / F.col("catalogued")).alias("share")
     )
+
+
+def all_movie_neighbours(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Every non-constant movie's five most Pearson-correlated movies."""
+    return all_neighbours(load_current(spark, data_dir), n)
