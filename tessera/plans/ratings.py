@@ -43,12 +43,8 @@ def rating_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write ratings and the quarantine of rejected lines as Parquet tables."""
     parsed = rl.parse_rating_lines(read_table(spark, data_dir, "rating_lines"))
-    parsed.where(F.col("reason").isNull()).select(*rl.RATING_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/ratings")
-    parsed.where(F.col("reason").isNotNull()).select(*rl.REJECT_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/rating_rejects")
+    rl.keep_valid(parsed).write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    rl.keep_rejects(parsed).write.mode("overwrite").parquet(f"{out_dir}/rating_rejects")
 
 
 def current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.rows import keep_rows
 from tessera.functions.text import bigint_digits, trim_ascii
 from tessera.sources.rating_lines import WS_SQL
 
@@ -20,39 +21,38 @@ CATALOGUE_COLUMNS = ["movie_id", "title", "genres", "line_no"]
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """All catalogue lines with parsed fields and ``reason`` (NULL when valid)."""
-    parts = F.split(F.col("line"), "::", -1)
-    movie_id = bigint_digits(trim_ascii(F.get(parts, 0)))
-    reason = (
-        F.when(F.col("line").isNull() | (trim_ascii(F.col("line")) == ""), F.lit("empty"))
-        .when(F.size(parts) < 3, F.lit("too_few_fields"))
-        .when(movie_id.isNull(), F.lit("bad_id"))
-    )
-    return lines.select(
+    split = lines.select("line_no", "line", F.split(F.col("line"), "::", -1).alias("parts"))
+    fields = split.select(
         "line_no",
         "line",
-        movie_id.alias("movie_id"),
-        trim_ascii(F.get(parts, 1)).alias("title"),
-        trim_ascii(F.get(parts, 2)).alias("genres"),
-        reason.alias("reason"),
+        F.size("parts").alias("n_fields"),
+        bigint_digits(trim_ascii(F.get(F.col("parts"), 0))).alias("movie_id"),
+        trim_ascii(F.get(F.col("parts"), 1)).alias("title"),
+        trim_ascii(F.get(F.col("parts"), 2)).alias("genres"),
     )
+    reason = (
+        F.when(F.col("line").isNull() | (trim_ascii(F.col("line")) == ""), F.lit("empty"))
+        .when(F.col("n_fields") < 3, F.lit("too_few_fields"))
+        .when(F.col("movie_id").isNull(), F.lit("bad_id"))
+    )
+    return fields.select("line_no", "line", "movie_id", "title", "genres", reason.alias("reason"))
 
 
 def catalogue(lines: DataFrame) -> DataFrame:
     """One entry per movie id, from its lowest valid line."""
+    valid = keep_rows(
+        parse_movie_lines(lines), F.col("reason").isNull(), ["movie_id", "title", "genres", "line_no"]
+    )
     first = F.min(F.struct("line_no", "title", "genres")).alias("first")
-    return (
-        parse_movie_lines(lines)
-        .where(F.col("reason").isNull())
-        .groupBy("movie_id")
-        .agg(first)
-        .select("movie_id", "first.title", "first.genres", "first.line_no")
+    return valid.groupBy("movie_id").agg(first).select(
+        "movie_id", "first.title", "first.genres", "first.line_no"
     )
 
 
 def movie_rejects(lines: DataFrame) -> DataFrame:
     """Catalogue lines that cannot be read, with the first failing check."""
-    return parse_movie_lines(lines).where(F.col("reason").isNotNull()).select(
-        "line_no", "line", "reason"
+    return keep_rows(
+        parse_movie_lines(lines), F.col("reason").isNotNull(), ["line_no", "line", "reason"]
     )
 
 

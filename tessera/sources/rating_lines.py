@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.rows import keep_rows
 from tessera.functions.text import bigint_digits, decimal_number, is_digits, trim_ascii
 
 RATING_COLUMNS = ["line_no", "user_id", "movie_id", "rating", "rated_at"]
@@ -32,37 +33,54 @@ def _epoch_seconds(field: Column) -> Column:
 
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """All lines with their parsed fields and ``reason`` (NULL when valid)."""
-    parts = F.split(F.col("line"), "::", -1)
-    f = [trim_ascii(F.get(parts, i)) for i in range(4)]
-    user_id = bigint_digits(f[0])
-    movie_id = bigint_digits(f[1])
-    rating = decimal_number(f[2])
-    reason = (
-        F.when(F.col("line").isNull() | (trim_ascii(F.col("line")) == ""), F.lit("empty"))
-        .when(F.size(parts) < 3, F.lit("too_few_fields"))
-        .when(user_id.isNull() | movie_id.isNull(), F.lit("bad_id"))
-        .when(rating.isNull(), F.lit("bad_rating"))
+    """All lines with their parsed fields and ``reason`` (NULL when valid).
+
+    The split happens once; the fields, types and reason are derived from it in
+    later projections, so the optimizer keeps one split per line.
+    """
+    split = lines.select("line_no", "line", F.split(F.col("line"), "::", -1).alias("parts"))
+    fields = split.select(
+        "line_no",
+        "line",
+        F.size("parts").alias("n_fields"),
+        *[trim_ascii(F.get(F.col("parts"), i)).alias(f"f{i}") for i in range(4)],
     )
-    return lines.select(
+    typed = fields.select(
         "line_no",
         "line",
-        user_id.alias("user_id"),
-        movie_id.alias("movie_id"),
-        rating.alias("rating"),
-        _epoch_seconds(f[3]).alias("rated_at"),
-        reason.alias("reason"),
+        "n_fields",
+        bigint_digits(F.col("f0")).alias("user_id"),
+        bigint_digits(F.col("f1")).alias("movie_id"),
+        decimal_number(F.col("f2")).alias("rating"),
+        _epoch_seconds(F.col("f3")).alias("rated_at"),
+    )
+    reason = (
+        F.when(F.col("line").isNull() | (trim_ascii(F.col("line")) == ""), F.lit("empty"))
+        .when(F.col("n_fields") < 3, F.lit("too_few_fields"))
+        .when(F.col("user_id").isNull() | F.col("movie_id").isNull(), F.lit("bad_id"))
+        .when(F.col("rating").isNull(), F.lit("bad_rating"))
+    )
+    return typed.select(
+        "line_no", "line", "user_id", "movie_id", "rating", "rated_at", reason.alias("reason")
     )
 
 
 def valid_ratings(lines: DataFrame) -> DataFrame:
     """One typed row per valid line: the ratings table."""
-    return parse_rating_lines(lines).where(F.col("reason").isNull()).select(*RATING_COLUMNS)
+    return keep_valid(parse_rating_lines(lines))
+
+
+def keep_valid(parsed: DataFrame) -> DataFrame:
+    return keep_rows(parsed, F.col("reason").isNull(), RATING_COLUMNS)
+
+
+def keep_rejects(parsed: DataFrame) -> DataFrame:
+    return keep_rows(parsed, F.col("reason").isNotNull(), REJECT_COLUMNS)
 
 
 def rating_rejects(lines: DataFrame) -> DataFrame:
     """One row per rejected line with the line as stored and its first failing check."""
-    return parse_rating_lines(lines).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return keep_rejects(parse_rating_lines(lines))
 
 
 # ---------------------------------------------------------------------------

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.rows import keep_rows
 from tessera.functions.text import bigint_digits
 
 TWEET_COLUMNS = ["tweet_id", "text", "created_at", "line_no"]
@@ -25,36 +26,47 @@ _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_tweet_lines(lines: DataFrame) -> DataFrame:
-    """All captured lines with ``tweet_id``, ``text``, ``created_at`` and ``reason``."""
-    doc = F.try_parse_json(F.col("line"))
-    kind = F.schema_of_variant(doc)
-    id_var = F.variant_get(doc, "$.id", "variant")
-    id_kind = F.schema_of_variant(id_var)
-    id_text = F.try_variant_get(doc, "$.id", "string")
-    tweet_id = (
-        F.when(id_kind.isin(*_INTEGER_KINDS), F.try_variant_get(doc, "$.id", "bigint"))
-        .when(id_kind == "STRING", bigint_digits(id_text))
+    """All captured lines with ``tweet_id``, ``text``, ``created_at`` and ``reason``.
+
+    Each line is parsed into a VARIANT once; the fields and their JSON kinds are
+    read from that value in later projections.
+    """
+    parsed = lines.select("line_no", F.try_parse_json(F.col("line")).alias("doc"))
+    parts = parsed.select(
+        "line_no",
+        F.col("doc").isNull().alias("bad_json"),
+        F.schema_of_variant("doc").alias("kind"),
+        F.variant_get("doc", "$.id", "variant").alias("id_var"),
+        F.variant_get("doc", "$.text", "variant").alias("text_var"),
+        F.try_variant_get("doc", "$.created_at", "string").alias("created_raw"),
     )
-    text_ok = F.schema_of_variant(F.variant_get(doc, "$.text", "variant")) == "STRING"
-    created_raw = F.try_variant_get(doc, "$.created_at", "string")
+    id_kind = F.schema_of_variant("id_var")
+    tweet_id = F.when(
+        id_kind.isin(*_INTEGER_KINDS), F.try_variant_get("id_var", "$", "bigint")
+    ).when(id_kind == "STRING", bigint_digits(F.try_variant_get("id_var", "$", "string")))
+    text_ok = F.coalesce(F.schema_of_variant("text_var") == "STRING", F.lit(False))
+    created_raw = F.col("created_raw")
     # 'Www Mmm dd HH:mm:ss +0000 yyyy': the weekday cannot be parsed, so it is skipped.
     created_at = F.when(
         created_raw.rlike(r"^[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} \+0000 [0-9]{4}$"),
         F.try_to_timestamp(F.substring(created_raw, 5, 100), F.lit("MMM dd HH:mm:ss Z yyyy")),
     )
-    reason = (
-        F.when(doc.isNull(), F.lit("not_json"))
-        .when(~F.coalesce(kind.startswith("OBJECT"), F.lit(False)), F.lit("not_object"))
-        .when(tweet_id.isNull(), F.lit("bad_id"))
-        .when(~F.coalesce(text_ok, F.lit(False)), F.lit("bad_text"))
-    )
-    return lines.select(
+    fields = parts.select(
         "line_no",
+        "bad_json",
+        F.coalesce(F.col("kind").startswith("OBJECT"), F.lit(False)).alias("is_object"),
         tweet_id.alias("tweet_id"),
-        F.when(text_ok, F.try_variant_get(doc, "$.text", "string")).alias("text"),
+        text_ok.alias("text_ok"),
+        F.when(text_ok, F.try_variant_get("text_var", "$", "string")).alias("text"),
         created_at.alias("created_at"),
-        reason.alias("reason"),
     )
+    reason = (
+        F.when(F.col("bad_json"), F.lit("not_json"))
+        .when(~F.col("is_object"), F.lit("not_object"))
+        .when(F.col("tweet_id").isNull(), F.lit("bad_id"))
+        .when(~F.col("text_ok"), F.lit("bad_text"))
+    )
+    return fields.select("line_no", "tweet_id", "text", "created_at", reason.alias("reason"))
 
 
 def tweets(lines: DataFrame) -> DataFrame:
@@ -64,15 +76,17 @@ def tweets(lines: DataFrame) -> DataFrame:
 
 def first_capture(parsed: DataFrame) -> DataFrame:
     """Valid parsed lines reduced to one row per post id, the lowest line number winning."""
+    valid = keep_rows(parsed, F.col("reason").isNull(), ["tweet_id", "line_no", "text", "created_at"])
     first = F.min(F.struct("line_no", "text", "created_at")).alias("first")
-    return (
-        parsed.where(F.col("reason").isNull())
-        .groupBy("tweet_id")
-        .agg(first)
-        .select("tweet_id", "first.text", "first.created_at", "first.line_no")
+    return valid.groupBy("tweet_id").agg(first).select(
+        "tweet_id", "first.text", "first.created_at", "first.line_no"
     )
 
 
 def tweet_rejects(lines: DataFrame) -> DataFrame:
     """Lines that cannot be read, with the first failing check."""
-    return parse_tweet_lines(lines).where(F.col("reason").isNotNull()).select("line_no", "reason")
+    return keep_rejects(parse_tweet_lines(lines))
+
+
+def keep_rejects(parsed: DataFrame) -> DataFrame:
+    return keep_rows(parsed, F.col("reason").isNotNull(), ["line_no", "reason"])
