@@ -89,13 +89,8 @@ def point_kmeans_fit(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def point_sse_by_k(spark: SparkSession, data_dir: str, ks=(3, 4, 5, 6, 7)) -> DataFrame:
-    """Independent k-means fits for each k, one row per k."""
-    valid = load_valid_points(spark, data_dir)
-    fits = [km.fit_summary(km.kmeans(valid, k)) for k in ks]
-    out = fits[0]
-    for f in fits[1:]:
-        out = out.unionByName(f)
-    return out
+    """Independent k-means fits for each k, one row per k (runs share their scans)."""
+    return km.fit_summaries(km.kmeans_many(load_valid_points(spark, data_dir), list(ks)))
 
 
 def point_membership(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -185,3 +185,16 @@ def test_als_one_round_from_constant_start(spark, tmp_path, step):
     assert pred[(1, 10)] == pytest.approx(4.858300, abs=1e-6)
     assert pred[(3, 30)] == pytest.approx(0.446999, abs=1e-6)
     assert pred[(9, 10)] is None
+
+
+def test_kmeans_many_equals_separate_runs(spark):
+    import random
+
+    rnd = random.Random(9)
+    rows = [(i, round(rnd.uniform(0, 1), 2), round(rnd.uniform(0, 1), 2)) for i in range(200)]
+    df = spark.createDataFrame(rows, "point_id long, x double, y double")
+    together = km.fit_summaries(km.kmeans_many(df, [2, 3, 4]))
+    got = {r.k: (r.rounds, r.converged, r.clusters, round(r.sse, 9)) for r in together.collect()}
+    for k in (2, 3, 4):
+        alone = km.fit_summary(km.kmeans(df, k)).first()
+        assert got[k] == (alone.rounds, alone.converged, alone.clusters, round(alone.sse, 9))
