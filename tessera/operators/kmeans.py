@@ -17,6 +17,7 @@ Design for scale:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -133,8 +134,23 @@ def kmeans(
 ) -> KMeansRun:
     """Lloyd's algorithm from the hashed start; stops when no coordinate moves by more
     than ``tol * max(1, |old|)`` or after ``max_iter`` rounds (confirming round included)."""
-    starts = {k: start} if start is not None else None
-    return kmeans_many(points, [k], seed, max_iter, tol, starts)[k]
+    pts = points.select("point_id", "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    centres = start if start is not None else collect_centres(sample_centres(pts, k, seed), k)
+    used = centres
+    converged = False
+    rounds = 0
+    for rounds in range(1, max_iter + 1):
+        used = centres
+        updated = sorted(
+            (int(r.cluster), float(r.x), float(r.y))
+            for r in update_centres(nearest(pts, used)).collect()
+        )
+        moved = _moved(used, updated, tol)
+        centres = updated
+        if not moved:
+            converged = True
+            break
+    return KMeansRun(k, pts, used, centres, rounds, converged)
 
 
 def kmeans_many(
@@ -143,55 +159,19 @@ def kmeans_many(
     seed: int = 31,
     max_iter: int = 25,
     tol: float = 1e-9,
-    starts: dict[int, Centres] | None = None,
 ) -> dict[int, KMeansRun]:
-    """Independent k-means runs for several k, sharing one scan per round.
+    """Independent k-means runs for several k over the same persisted points.
 
-    Every round assigns each point for all still-running k in one projection and
-    updates all their centres with one ``groupBy(k, cluster)``; each run stops on
-    its own test.  The hashed start for k is the first k rows of the start for
-    the largest k, so one bounded top-k serves all runs.
+    Rounds of one run are sequential, but the runs do not depend on each other,
+    so they are submitted as concurrent Spark jobs from a small thread pool and
+    share the cluster instead of queueing.  The hashed start for k is the first
+    k rows of the start for the largest k, so one bounded top-k serves all runs.
     """
     pts = points.select("point_id", "x", "y").persist(StorageLevel.MEMORY_AND_DISK)
-    if starts is None:
-        top = collect_centres(sample_centres(pts, max(ks), seed), max(ks))
-        starts = {k: top[:k] for k in ks}
-    centres = {k: list(starts[k]) for k in ks}
-    used = dict(centres)
-    rounds = {k: 0 for k in ks}
-    converged = {k: False for k in ks}
-    running = list(ks)
-    for _ in range(max_iter):
-        if not running:
-            break
-        per_k = F.array(
-            *[
-                F.struct(F.lit(k).alias("k"), _nearest_struct(centres[k])["c"].alias("cluster"))
-                for k in running
-            ]
-        )
-        rows = (
-            pts.select("x", "y", F.inline(per_k))
-            .groupBy("k", "cluster")
-            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"))
-            .collect()
-        )
-        updated: dict[int, Centres] = {k: [] for k in running}
-        for r in rows:
-            updated[r.k].append((int(r.cluster), float(r.x), float(r.y)))
-        still = []
-        for k in running:
-            used[k] = centres[k]
-            rounds[k] += 1
-            new = sorted(updated[k])
-            moved = _moved(centres[k], new, tol)
-            centres[k] = new
-            if moved:
-                still.append(k)
-            else:
-                converged[k] = True
-        running = still
-    return {k: KMeansRun(k, pts, used[k], centres[k], rounds[k], converged[k]) for k in ks}
+    top = collect_centres(sample_centres(pts, max(ks), seed), max(ks))
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        futures = {k: pool.submit(kmeans, pts, k, seed, max_iter, tol, top[:k]) for k in ks}
+        return {k: f.result() for k, f in futures.items()}
 
 
 def _nearest_struct(centres: Centres) -> Column:
@@ -201,39 +181,12 @@ def _nearest_struct(centres: Centres) -> Column:
 
 
 def fit_summaries(runs: dict[int, KMeansRun]) -> DataFrame:
-    """fit_summary for several runs over the same points, in one pass."""
-    ks = sorted(runs)
-    pts = runs[ks[0]].points
-    per_k = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("k"),
-                _sq_to_assigned(runs[k]).alias("sq"),
-            )
-            for k in ks
-        ]
-    )
-    sse = pts.select(F.inline(per_k)).groupBy("k").agg(F.sum("sq").alias("sse"))
-    meta = pts.sparkSession.createDataFrame(
-        [(k, runs[k].rounds, runs[k].converged, len(runs[k].centres)) for k in ks],
-        "k int, rounds int, converged boolean, clusters int",
-    )
-    return meta.join(sse, "k", "left").select(
-        "k", "rounds", "converged", "clusters", F.coalesce("sse", F.lit(0.0)).alias("sse")
-    )
-
-
-def _sq_to_assigned(run: KMeansRun) -> Column:
-    """Squared distance from a point to the final centre of the cluster it was last assigned."""
-    cluster = _nearest_struct(run.assigned_with)["c"]
-    cx = F.lit(None).cast("double")
-    cy = F.lit(None).cast("double")
-    for c, x, y in run.centres:
-        cx = F.when(cluster == c, F.lit(x)).otherwise(cx)
-        cy = F.when(cluster == c, F.lit(y)).otherwise(cy)
-    dx = F.col("x") - cx
-    dy = F.col("y") - cy
-    return dx * dx + dy * dy
+    """fit_summary of several runs, one row per k."""
+    out = None
+    for k in sorted(runs):
+        row = fit_summary(runs[k])
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def fit_summary(run: KMeansRun) -> DataFrame:
