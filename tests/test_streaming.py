@@ -146,3 +146,26 @@ def test_request_answers_once(spark, tmp_path, data_root):
     got = tb.read_batches(spark, f"{out}/answers")
     assert got.count() == requests.select("request_id").distinct().count()
     assert got.select("request_id").distinct().count() == got.count()
+
+
+def test_movie_placement_stream_matches_batch(spark, tmp_path, data_root, rating_source):
+    from tessera.operators import vector_kmeans as vk
+
+    folder, staged = rating_source
+    lines = spark.read.parquet(f"{data_root}/sf0.001/rating_lines.parquet")
+    run = vk.vector_kmeans(cur.current_ratings(rl.valid_ratings(lines)), k=4, rounds=3)
+    out = str(tmp_path / "out")
+    run_twice(
+        spark,
+        folder,
+        "rating_lines",
+        staged,
+        lambda s, o: jobs.run_movie_cluster_assign(spark, s, run.centres, run.clusters, o, buckets=8),
+        out,
+    )
+    got = {r.movie_id: (r.cluster, r.distance) for r in tb.read_upserted(spark, f"{out}/assign").collect()}
+    want = {r.movie_id: (r.cluster, r.distance) for r in run.assignment.collect()}
+    assert set(got) == set(want)
+    for m, (c, d) in want.items():
+        assert got[m][0] == c
+        assert got[m][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
