@@ -138,9 +138,15 @@ class SweepResult:
         )
 
 
-def _config_cost(table: DataFrame, use: list[bool]) -> float:
-    chosen = F.array(*[(F.col("_dc") if u else F.col("_ds"))[i] for i, u in enumerate(use)])
-    return float(table.agg(F.coalesce(F.sum(F.array_min(chosen)), F.lit(0.0))).first()[0])
+def _config_costs(table: DataFrame, configs: list[list[bool]]) -> list[float]:
+    """Total cost of several medoid configurations, all in one aggregate over the table."""
+
+    def cost(use: list[bool]) -> Column:
+        chosen = F.array(*[(F.col("_dc") if u else F.col("_ds"))[i] for i, u in enumerate(use)])
+        return F.coalesce(F.sum(F.array_min(chosen)), F.lit(0.0))
+
+    row = table.agg(*[cost(c).alias(f"c{j}") for j, c in enumerate(configs)]).first()
+    return [float(row[j]) for j in range(len(configs))]
 
 
 def sweep(
@@ -149,6 +155,7 @@ def sweep(
     candidates: dict[int, tuple[int, list[str]]],
     accept: str = "improving",
     rel_tol: float = 1e-9,
+    lookahead: int = 4,
 ) -> SweepResult:
     """One ascending pass over the clusters that have a candidate.
 
@@ -156,28 +163,56 @@ def sweep(
     non-empty under the seed assignment.  With ``accept='improving'`` a swap is
     kept only when the cost falls by more than ``rel_tol * max(1, cost)``; with
     ``accept='always'`` every swap is kept.
+
+    The decisions are sequential, but one aggregate evaluates the next
+    ``lookahead`` trial swaps under every combination of the outcomes before them
+    (2^lookahead - 1 cost sums), so the sweep needs one pass per ``lookahead``
+    swaps instead of one per swap, with exactly the same decisions.
     """
     cand_list: Medoids = [
         (c, *(candidates.get(c) or (tid, toks))) for c, tid, toks in seeds
     ]
     table = distance_array(distance_array(sets.select("tweet_id", "tokens"), seeds, "_ds"), cand_list, "_dc")
     table = table.select("tweet_id", "_ds", "_dc").persist(StorageLevel.MEMORY_AND_DISK)
+    steps = [i for i, (c, _, _) in enumerate(seeds) if c in candidates]
     use = [False] * len(seeds)
-    seed_cost = _config_cost(table, use)
-    cost = best = seed_cost
+    seed_cost = None
+    cost = best = 0.0
     kept = 0
-    trials = []
-    for i, (c, _, _) in enumerate(seeds):
-        if c not in candidates:
-            continue
-        trial = list(use)
-        trial[i] = True
-        trial_cost = _config_cost(table, trial)
-        trials.append(trial_cost)
-        if accept == "always" or trial_cost < cost - rel_tol * max(1.0, cost):
-            use = trial
-            cost = trial_cost
-            kept += 1
-        best = min(best, trial_cost)
+    trials: list[float] = []
+    pos = 0
+    while pos < len(steps) or seed_cost is None:
+        block = steps[pos : pos + lookahead]
+        # configs[(outcomes of earlier steps in the block)] -> trial config of the next step
+        keys: list[tuple[bool, ...]] = []
+        configs: list[list[bool]] = []
+        for depth, step in enumerate(block):
+            for bits in range(2**depth):
+                outcome = tuple(bool(bits >> j & 1) for j in range(depth))
+                trial = list(use)
+                for j, taken in enumerate(outcome):
+                    trial[block[j]] = taken
+                trial[step] = True
+                keys.append(outcome)
+                configs.append(trial)
+        extra = [list(use)] if seed_cost is None else []
+        values = _config_costs(table, extra + configs)
+        if seed_cost is None:
+            seed_cost = values[0]
+            cost = best = seed_cost
+            values = values[1:]
+        lookup = dict(zip([(len(k), k) for k in keys], values))
+        outcome: tuple[bool, ...] = ()
+        for depth, step in enumerate(block):
+            trial_cost = lookup[(depth, outcome)]
+            trials.append(trial_cost)
+            taken = accept == "always" or trial_cost < cost - rel_tol * max(1.0, cost)
+            if taken:
+                use[step] = True
+                cost = trial_cost
+                kept += 1
+            best = min(best, trial_cost)
+            outcome = outcome + (taken,)
+        pos += lookahead
     medoids = [cand_list[i] if u else seeds[i] for i, u in enumerate(use)]
     return SweepResult(seeds, medoids, seed_cost, cost, best, kept, table, use, trials)

@@ -21,21 +21,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job state.
 
     Iterative jobs cut lineage there and streaming jobs keep their offsets and
     sinks below it, so it must be storage every executor and the driver can
-    reach (HDFS, object storage, a shared mount).  It is read from the session;
-    callers that run without one configured must set it first.
+    reach (HDFS, object storage, a shared mount).  It is read from
+    ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder).  Only when
+    neither is set does it fall back to a folder inside the session's warehouse
+    directory, which a cluster keeps on shared storage, and registers it as the
+    checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for "
-            "checkpoints and job state before running iterative or streaming jobs"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

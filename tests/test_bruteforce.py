@@ -240,3 +240,16 @@ def test_medoid_distances_symmetric_and_bounded(spark):
         m = meds[r.cluster - 1][2]
         assert 0.0 <= r.distance <= 1.0
         assert r.distance == pytest.approx(jac(t, m))
+
+
+@pytest.mark.parametrize("accept", ["improving", "always"])
+def test_sweep_lookahead_keeps_decisions(spark, accept):
+    rows = random_sets(seed=21, n=80)
+    df = spark.createDataFrame(rows, "tweet_id long, tokens array<string>").cache()
+    seeds = [(c, i, t) for c, (i, t) in enumerate(rows[:9], start=1)]
+    cands = {c: rows[10 + c] for c in range(1, 10)}
+    one = jc.sweep(df, seeds, cands, accept=accept, lookahead=1)
+    four = jc.sweep(df, seeds, cands, accept=accept, lookahead=4)
+    assert one.use_candidate == four.use_candidate
+    assert one.trial_costs == pytest.approx(four.trial_costs)
+    assert (one.seed_cost, one.cost, one.swaps_kept) == pytest.approx((four.seed_cost, four.cost, four.swaps_kept))
