@@ -218,3 +218,125 @@ def approx_near_duplicate_tweets(
     spark: SparkSession, data_dir: str, max_distance: float = 0.3
 ) -> DataFrame:
     return sj.approx_near_duplicate_pairs(load_sets(spark, data_dir), max_distance)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL over a view named tweet_lines, restating the post rules
+# independently of the Spark plans; used as test oracles.
+
+TWEETS_CTE = r"""
+tl_json AS (
+  SELECT line_no, TRY_CAST(line AS JSON) AS j FROM tweet_lines
+),
+tl_typed AS (
+  SELECT line_no,
+         j IS NOT NULL AS ok_json,
+         json_type(j) AS kind,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_type(j, '$.id') END AS id_kind,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.id') END AS id_text,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_type(j, '$.text') END AS text_kind,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.text') END AS text_value,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_extract_string(j, '$.created_at') END AS created_raw
+  FROM tl_json
+),
+tl_ids AS (
+  SELECT *,
+         CASE WHEN id_kind IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(id_text AS BIGINT)
+              WHEN id_kind = 'VARCHAR' AND regexp_full_match(id_text, '[0-9]+')
+              THEN TRY_CAST(id_text AS BIGINT) END AS tweet_id
+  FROM tl_typed
+),
+tl_checked AS (
+  SELECT line_no, tweet_id,
+         CASE WHEN text_kind = 'VARCHAR' THEN text_value END AS text,
+         CASE WHEN regexp_full_match(created_raw,
+                   '[A-Z][a-z]{2} [A-Z][a-z]{2} [0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+]0000 [0-9]{4}')
+              THEN try_strptime(substr(created_raw, 5), '%b %d %H:%M:%S +0000 %Y') END AS created_at,
+         CASE WHEN NOT ok_json THEN 'not_json'
+              WHEN kind <> 'OBJECT' THEN 'not_object'
+              WHEN tweet_id IS NULL THEN 'bad_id'
+              WHEN text_kind IS DISTINCT FROM 'VARCHAR' THEN 'bad_text' END AS reason
+  FROM tl_ids
+),
+tweets AS (
+  SELECT tweet_id, arg_min(text, line_no) AS text, arg_min(created_at, line_no) AS created_at,
+         min(line_no) AS line_no
+  FROM tl_checked WHERE reason IS NULL GROUP BY tweet_id
+),
+token_sets AS (
+  SELECT tweet_id,
+         CASE WHEN text <> '' AND regexp_replace(text, '[ \t\n\x0B\f\r]+$', '') = '' THEN []::VARCHAR[]
+              ELSE list_sort(list_distinct(regexp_split_to_array(
+                     regexp_replace(text, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]'))) END AS tokens
+  FROM tweets
+),
+seeds AS (
+  SELECT row_number() OVER (ORDER BY tweet_id)::INTEGER AS cluster, tweet_id, tokens
+  FROM token_sets ORDER BY tweet_id LIMIT 25
+),
+seed_distances AS (
+  SELECT t.tweet_id, s.cluster,
+         CASE WHEN len(t.tokens) + len(s.tokens) - len(list_intersect(t.tokens, s.tokens)) = 0 THEN 0.0
+              ELSE 1.0 - len(list_intersect(t.tokens, s.tokens))::DOUBLE
+                   / (len(t.tokens) + len(s.tokens) - len(list_intersect(t.tokens, s.tokens))) END AS distance
+  FROM token_sets t CROSS JOIN seeds s
+),
+seed_assigned AS (
+  SELECT tweet_id, cluster, distance FROM (
+    SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY distance, cluster) AS rn
+    FROM seed_distances) WHERE rn = 1
+)"""
+
+READ_TWEET_LINES_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT tweet_id, text, created_at, line_no FROM tweets
+"""
+
+TWEET_LINE_REJECTS_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT line_no, reason FROM tl_checked WHERE reason IS NOT NULL
+"""
+
+TWEET_TOKEN_SETS_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT tweet_id, tokens, len(tokens)::INTEGER AS n_tokens FROM token_sets
+"""
+
+RESOLVE_SEEDS_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT cluster, tweet_id, tokens FROM seeds
+"""
+
+TWEET_MEDOID_DISTANCES_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT tweet_id, cluster, distance FROM seed_distances
+"""
+
+ASSIGN_TWEETS_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT tweet_id, cluster, distance FROM seed_assigned
+"""
+
+TWEET_SEED_OBJECTIVE_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT count(*) AS posts, sum(distance) AS cost, sum(distance * distance) AS sse FROM seed_assigned
+"""
+
+TWEET_EXACT_DUPLICATES_SQL = f"""
+WITH {TWEETS_CTE}
+SELECT min(tweet_id) AS first_id, count(*) AS size, list_sort(list(tweet_id)) AS ids
+FROM token_sets GROUP BY tokens HAVING count(*) >= 2
+"""
+
+TWEET_NEAR_DUPLICATE_PAIRS_SQL = f"""
+WITH {TWEETS_CTE},
+pairs AS (
+  SELECT a.tweet_id AS low_id, b.tweet_id AS high_id,
+         len(list_intersect(a.tokens, b.tokens)) AS shared,
+         len(a.tokens) + len(b.tokens) - len(list_intersect(a.tokens, b.tokens)) AS union_size
+  FROM token_sets a JOIN token_sets b ON a.tweet_id < b.tweet_id
+  WHERE len(a.tokens) > 0 AND len(b.tokens) > 0
+)
+SELECT low_id, high_id, 1.0 - shared::DOUBLE / union_size AS distance, shared::INTEGER AS shared
+FROM pairs WHERE 1.0 - shared::DOUBLE / union_size <= 0.3
+"""

@@ -40,3 +40,25 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(query(spark, data_dir), sql, data_dir)
+
+
+from tessera.plans import tweets as tp
+
+TWEET_CASES = [
+    (tp.read_tweet_lines, tp.READ_TWEET_LINES_SQL),
+    (tp.tweet_line_rejects, tp.TWEET_LINE_REJECTS_SQL),
+    (tp.tweet_token_sets, tp.TWEET_TOKEN_SETS_SQL),
+    (tp.resolve_seeds, tp.RESOLVE_SEEDS_SQL),
+    (tp.tweet_medoid_distances, tp.TWEET_MEDOID_DISTANCES_SQL),
+    (tp.assign_tweets, tp.ASSIGN_TWEETS_SQL),
+    (tp.tweet_seed_objective, tp.TWEET_SEED_OBJECTIVE_SQL),
+    (tp.tweet_exact_duplicates, tp.TWEET_EXACT_DUPLICATES_SQL),
+    (tp.tweet_near_duplicate_pairs, tp.TWEET_NEAR_DUPLICATE_PAIRS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", TWEET_CASES, ids=[q.__name__ for q, _ in TWEET_CASES])
+def test_post_queries_match_sql(spark, data_root, folder, query, sql):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(query(spark, data_dir), sql, data_dir)
