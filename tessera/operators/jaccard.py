@@ -56,6 +56,20 @@ def seed_medoids(sets: DataFrame, k: int = 25) -> DataFrame:
     )
 
 
+def resolve_seed_ids(sets: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Look up a seed list (cluster, tweet_id) in the corpus: cluster, tweet_id, tokens.
+
+    The seed list is k rows, so it is broadcast; an id missing from the corpus
+    raises instead of becoming an empty medoid.
+    """
+    found = sets.join(F.broadcast(seeds.select("cluster", "tweet_id")), "tweet_id")
+    missing = seeds.join(sets.select("tweet_id"), "tweet_id", "left_anti").select(
+        F.count(F.lit(1))
+    ).scalar()
+    check = F.when(missing > 0, F.raise_error(F.lit("a seed id is not in the corpus")).cast("boolean"))
+    return found.select("cluster", "tweet_id", "tokens").where(F.coalesce(check, F.lit(True)))
+
+
 def collect_medoids(medoids: DataFrame, k: int) -> Medoids:
     rows = sorted((int(r.cluster), int(r.tweet_id), list(r.tokens)) for r in medoids.collect())
     if len(rows) < k:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import als as al
 from tessera.operators import recommend as rec
-from tessera.plans.ratings import load_current
+from tessera.plans.ratings import CURRENT_CTE, load_current
 from tessera.session import new_work_dir, read_table
 
 RANK = 5
@@ -149,3 +149,46 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
         "rmse",
         "baseline_rmse",
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL for the hashed start and the first user step's normal equations,
+# over the raw tables; restates the rules independently of the Spark plans.
+
+ALS_START_CTE = f"""{CURRENT_CTE},
+item_start AS (
+  SELECT movie_id AS id,
+         list_transform(range(5), lambda f:
+           ('0x' || substr(md5('31:' || movie_id::VARCHAR || ':' || f::VARCHAR), 1, 8))::BIGINT
+           / 4294967296.0) AS factors
+  FROM (SELECT DISTINCT movie_id FROM current)
+),
+user_start AS (
+  SELECT user_id AS id,
+         list_transform(range(5), lambda f:
+           ('0x' || substr(md5('31:' || user_id::VARCHAR || ':' || f::VARCHAR), 1, 8))::BIGINT
+           / 4294967296.0) AS factors
+  FROM (SELECT DISTINCT user_id FROM current)
+)"""
+
+ALS_INITIAL_FACTORS_SQL = f"""
+WITH {ALS_START_CTE}
+SELECT 'user' AS side, id, factors FROM user_start
+UNION ALL
+SELECT 'item' AS side, id, factors FROM item_start
+"""
+
+ALS_NORMAL_EQUATIONS_SQL = f"""
+WITH {ALS_START_CTE},
+joined AS (
+  SELECT c.user_id, c.rating, s.factors AS y FROM current c JOIN item_start s ON c.movie_id = s.id
+)
+SELECT user_id, count(*) AS n,
+       [sum(y[1]*y[1]), sum(y[1]*y[2]), sum(y[1]*y[3]), sum(y[1]*y[4]), sum(y[1]*y[5]),
+        sum(y[2]*y[2]), sum(y[2]*y[3]), sum(y[2]*y[4]), sum(y[2]*y[5]),
+        sum(y[3]*y[3]), sum(y[3]*y[4]), sum(y[3]*y[5]),
+        sum(y[4]*y[4]), sum(y[4]*y[5]),
+        sum(y[5]*y[5])] AS gram,
+       [sum(rating*y[1]), sum(rating*y[2]), sum(rating*y[3]), sum(rating*y[4]), sum(rating*y[5])] AS rhs
+FROM joined GROUP BY user_id
+"""

@@ -16,6 +16,7 @@ from tessera.operators.kmedoids import kmedoids
 from tessera.session import read_table
 from tessera.sources import membership_file as mf
 from tessera.sources import tweet_lines as tl
+from tessera.sources.files import read_seed_file
 
 K = 25
 
@@ -102,6 +103,20 @@ def run_kmedoids(
     return kmedoids(sets, seeds, rule, accept)
 
 
+def kmedoids_from_seed_file(
+    spark: SparkSession,
+    data_dir: str,
+    seed_path: str,
+    k: int = K,
+    rule: str = "closest_pair",
+    accept: str = "improving",
+) -> jc.SweepResult:
+    """The k-medoids job with its seeds read from a seed list file instead of the lowest ids."""
+    sets = load_sets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    seeds = jc.collect_medoids(jc.resolve_seed_ids(sets, read_seed_file(spark, seed_path, k)), k)
+    return kmedoids(sets, seeds, rule, accept)
+
+
 def tweet_kmedoids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cluster and distance of every post after the improving sweep."""
     return run_kmedoids(spark, data_dir).assignment()

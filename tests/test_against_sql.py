@@ -62,3 +62,17 @@ TWEET_CASES = [
 def test_post_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same(query(spark, data_dir), sql, data_dir)
+
+
+from tessera.plans import recommend as rcp
+
+ALS_CASES = [
+    (rcp.als_initial_factors, rcp.ALS_INITIAL_FACTORS_SQL),
+    (rcp.als_normal_equations, rcp.ALS_NORMAL_EQUATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", ALS_CASES, ids=[q.__name__ for q, _ in ALS_CASES])
+def test_als_start_matches_sql(spark, data_root, query, sql):
+    data_dir = f"{data_root}/sf0.01"
+    assert_same(query(spark, data_dir), sql, data_dir)

@@ -198,3 +198,25 @@ def test_kmeans_many_equals_separate_runs(spark):
     for k in (2, 3, 4):
         alone = km.fit_summary(km.kmeans(df, k)).first()
         assert got[k] == (alone.rounds, alone.converged, alone.clusters, round(alone.sse, 9))
+
+
+def test_dense_and_sparse_pearson_agree(spark, sparse_ratings):
+    dense = spark.createDataFrame(
+        [(m, [float(v) for v in vec]) for m, vec in VECTORS.items()], "id long, features array<double>"
+    )
+    got = {r.movie_id: r.score for r in pear.dense_pearson_scores(dense, 1).collect()}
+    want = {r.movie_id: r.score for r in pear.pearson_scores(sparse_ratings, 1).collect()}
+    assert got.keys() == want.keys()
+    for m in want:
+        assert (got[m] is None) == (want[m] is None)
+        if want[m] is not None:
+            assert got[m] == pytest.approx(want[m], abs=1e-12)
+
+
+def test_resolve_seed_ids(spark, text_sets):
+    seeds = spark.createDataFrame([(1, 5), (2, 1)], "cluster int, tweet_id long")
+    got = sorted((r.cluster, r.tweet_id, list(r.tokens)) for r in jc.resolve_seed_ids(text_sets, seeds).collect())
+    assert got == [(1, 5, ["x", "y"]), (2, 1, ["a", "b", "c"])]
+    unknown = spark.createDataFrame([(1, 5), (2, 99)], "cluster int, tweet_id long")
+    with pytest.raises(Exception):
+        jc.resolve_seed_ids(text_sets, unknown).collect()
