@@ -152,14 +152,33 @@ class SweepResult:
         )
 
 
-def _config_costs(table: DataFrame, configs: list[list[bool]]) -> list[float]:
-    """Total cost of several medoid configurations, all in one aggregate over the table."""
+def _config_costs(
+    table: DataFrame, base_use: list[bool], block: list[int], configs: list[list[bool]]
+) -> list[float]:
+    """Total cost of several medoid configurations, all in one aggregate over the table.
+
+    The configurations agree with ``base_use`` outside ``block``, so each row's
+    minimum over those clusters is computed once and combined with ``least`` over
+    the few block positions; the expressions stay small enough to be compiled.
+    """
 
-    def cost(use: list[bool]) -> Column:
-        chosen = F.array(*[(F.col("_dc") if u else F.col("_ds"))[i] for i, u in enumerate(use)])
-        return F.coalesce(F.sum(F.array_min(chosen)), F.lit(0.0))
+    def pick(i: int, use_candidate: bool) -> Column:
+        return (F.col("_dc") if use_candidate else F.col("_ds"))[i]
 
-    row = table.agg(*[cost(c).alias(f"c{j}") for j, c in enumerate(configs)]).first()
+    others = [i for i in range(len(base_use)) if i not in block]
+    rest = (
+        F.array_min(F.array(*[pick(i, base_use[i]) for i in others]))
+        if others
+        else F.lit(None).cast("double")
+    )
+    with_rest = table.select(rest.alias("_rest"), "_ds", "_dc")
+    sums = [
+        F.coalesce(F.sum(F.least(F.col("_rest"), *[pick(i, cfg[i]) for i in block])), F.lit(0.0)).alias(f"c{j}")
+        if block
+        else F.coalesce(F.sum("_rest"), F.lit(0.0)).alias(f"c{j}")
+        for j, cfg in enumerate(configs)
+    ]
+    row = with_rest.agg(*sums).first()
     return [float(row[j]) for j in range(len(configs))]
 
 
@@ -210,7 +229,7 @@ def sweep(
                 keys.append(outcome)
                 configs.append(trial)
         extra = [list(use)] if seed_cost is None else []
-        values = _config_costs(table, extra + configs)
+        values = _config_costs(table, use, block, extra + configs)
         if seed_cost is None:
             seed_cost = values[0]
             cost = best = seed_cost
