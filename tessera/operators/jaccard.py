@@ -134,7 +134,7 @@ class SweepResult:
     cost: float
     best_cost: float
     swaps_kept: int
-    table: DataFrame = field(repr=False)  # tweet_id, tokens, text-free distance arrays
+    table: DataFrame = field(repr=False)  # tweet_id, distances to seeds (_ds) and candidates (_dc)
     use_candidate: list[bool] = field(default_factory=list)
     trial_costs: list[float] = field(default_factory=list)
 
