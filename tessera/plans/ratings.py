@@ -16,6 +16,7 @@ from tessera.operators import rating_stats as stats
 from tessera.session import read_table
 from tessera.sources import movie_lines as ml
 from tessera.sources import rating_lines as rl
+from tessera.streaming import tables as tb
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +295,39 @@ SELECT rank::INTEGER AS rank, r.movie_id, score, k.title, k.genres
 FROM ranked r JOIN catalogue k USING (movie_id)
 WHERE rank <= 5
 """
+
+
+def merge_new_rating_lines(
+    spark: SparkSession, data_dir: str, table_dir: str, buckets: int = 64
+) -> DataFrame:
+    """Merge the rating lines that arrived since the last run into a stored current-ratings table.
+
+    Line numbers rise with arrival, so a run takes the lines above the highest
+    line number already merged, upserts their winners into the bucketed table at
+    ``table_dir`` (a stored row is replaced only by a line that wins), then records
+    the run.  A run retried after a failure reuses its run number, and buckets it
+    already rewrote are skipped, so no line is counted twice.  Returns the table.
+    """
+    marker = f"{table_dir}/_runs"
+    if tb.path_exists(spark, marker):
+        last = spark.read.parquet(marker).agg(F.max("run"), F.max("through")).first()
+        run, through = last[0] + 1, last[1]
+    else:
+        run, through = 0, None
+    lines = read_table(spark, data_dir, "rating_lines")
+    if through is not None:
+        lines = lines.where(F.col("line_no") > F.lit(through))
+    lines = lines.persist()
+    newest = lines.agg(F.max("line_no")).first()[0]
+    if newest is not None:
+        tb.upsert(
+            cur.current_ratings_stored(rl.valid_ratings(lines)),
+            f"{table_dir}/current",
+            ["user_id", "movie_id"],
+            cur.combine_current,
+            run,
+            buckets,
+        )
+        spark.createDataFrame([(run, newest)], "run long, through long").write.mode("append").parquet(marker)
+    lines.unpersist()
+    return tb.read_upserted(spark, f"{table_dir}/current").select(*cur.CURRENT_COLUMNS)

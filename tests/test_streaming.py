@@ -169,3 +169,23 @@ def test_movie_placement_stream_matches_batch(spark, tmp_path, data_root, rating
     for m, (c, d) in want.items():
         assert got[m][0] == c
         assert got[m][1] == pytest.approx(d, rel=1e-9, abs=1e-9)
+
+
+def test_batch_merge_of_new_lines(spark, tmp_path, data_root):
+    from tessera.plans import ratings as rp
+
+    src = f"{data_root}/sf0.001/rating_lines.parquet"
+    table = pq.read_table(src).sort_by("line_no")
+    half = table.num_rows // 2
+    early, full = str(tmp_path / "early"), str(tmp_path / "full")
+    os.makedirs(early)
+    os.makedirs(full)
+    pq.write_table(table.slice(0, half), f"{early}/rating_lines.parquet")
+    pq.write_table(table, f"{full}/rating_lines.parquet")
+    store = str(tmp_path / "store")
+    rp.merge_new_rating_lines(spark, early, store, buckets=8)
+    got = rp.merge_new_rating_lines(spark, full, store, buckets=8)
+    again = rp.merge_new_rating_lines(spark, full, store, buckets=8)  # nothing new arrived
+    want = rp.current_ratings(spark, full)
+    assert rows(got) == rows(want)
+    assert rows(again) == rows(want)
