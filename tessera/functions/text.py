@@ -32,15 +32,23 @@ def decimal_number(c: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
-def token_set(text: Column) -> Column:
+def strip_trailing_ws(text: Column) -> Column:
+    """The text without its trailing ASCII white space."""
+    return F.regexp_replace(text, ASCII_WS_CLASS + r"+\z", "")
+
+
+def token_set(text: Column, stripped: Column | None = None) -> Column:
     """The distinct white-space separated tokens of a text, in binary order.
 
     Every single separator splits, so leading or doubled white space yields an
     empty-string token, while empty tokens at the very end are dropped.  Text
     made only of separators gives the empty set and the empty text gives {''}.
     Case, punctuation and non-ASCII characters are kept as they are.
+    ``stripped`` may pass ``strip_trailing_ws(text)`` computed in an earlier
+    projection, so it is evaluated once.
     """
-    stripped = F.regexp_replace(text, ASCII_WS_CLASS + r"+\z", "")
+    if stripped is None:
+        stripped = strip_trailing_ws(text)
     parts = F.split(stripped, ASCII_WS_CLASS, -1)
     only_ws = (F.length(text) > 0) & (F.length(stripped) == 0)
     return F.when(text.isNull(), F.lit(None)).when(

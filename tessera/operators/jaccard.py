@@ -21,15 +21,16 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import token_set
+from tessera.functions.text import strip_trailing_ws, token_set
 
 Medoids = list[tuple[int, int, list[str]]]  # (cluster, tweet_id, tokens)
 
 
 def token_sets(tweets: DataFrame) -> DataFrame:
     """tweet_id, tokens (distinct, binary order), n_tokens."""
-    return tweets.select(
-        "tweet_id", token_set(F.col("text")).alias("tokens")
+    staged = tweets.select("tweet_id", "text", strip_trailing_ws(F.col("text")).alias("_stripped"))
+    return staged.select(
+        "tweet_id", token_set(F.col("text"), F.col("_stripped")).alias("tokens")
     ).withColumn("n_tokens", F.size("tokens").cast("int"))
 
 
