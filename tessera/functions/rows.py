@@ -3,7 +3,7 @@
 Parsers compute their fields in stages (split or parse once, then derive the
 fields from the stored result).  A plain ``where`` on a derived column would be
 pushed below those stages by the optimizer, which substitutes the whole parse
-into the predicate and evaluates it again for every reference.  ``keep_rows``
+into the predicate and evaluates it again for every use.  ``keep_rows``
 selects rows with a generator instead: each row becomes a zero- or one-element
 array, which the optimizer does not push through, so the parse runs once.
 """

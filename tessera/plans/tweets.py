@@ -123,7 +123,7 @@ def tweet_kmedoids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tweet_kmedoids_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sweep as first written: second member as candidate and every swap kept."""
+    """The sweep with the simple rules: second member as candidate and every swap kept."""
     return run_kmedoids(spark, data_dir, rule="second_member", accept="always").assignment()
 
 

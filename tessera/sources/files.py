@@ -1,4 +1,4 @@
-"""Readers for the plain-text formats the original programs consumed.
+"""Readers for plain-text inputs.
 
 * points: a header line, then ``id x y`` split on any single white-space
   character (extra fields ignored); LF, CRLF and bare-CR line ends all work.
@@ -10,7 +10,7 @@
 
 Text lines get a ``line_no`` from ``monotonically_increasing_id``, which rises in
 file order within a file, so "lowest line wins" rules keep their meaning.
-Numbers that do not parse raise (ANSI casts), as the original programs did.
+Numbers that do not parse raise (ANSI casts) instead of becoming NULL.
 """
 
 from __future__ import annotations
