@@ -70,3 +70,18 @@ def stored(df: DataFrame, spark: SparkSession, step: str) -> DataFrame:
     path = new_work_dir(spark, step)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Ids fall into so many slots when rows are filtered before a join.
+ID_SLOTS = 1 << 20
+
+
+def rows_with(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is in ``ids``, without shuffling most others.
+
+    Of the ids only their slots are broadcast, which are at most ``ID_SLOTS`` numbers; the rows
+    that hit one are then joined by the id itself.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(ID_SLOTS))
+    hit = F.broadcast(ids.select(slot.alias("id_slot")).distinct())
+    return rows.join(hit, slot == F.col("id_slot"), "left_semi").join(ids.select(key).distinct(), key, "left_semi")
