@@ -73,15 +73,18 @@ def stored(df: DataFrame, spark: SparkSession, step: str) -> DataFrame:
 
 
 #: Ids fall into so many slots when rows are filtered before a join.
-ID_SLOTS = 1 << 20
+ID_SLOTS = 1 << 22
 
 
-def rows_with(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
-    """The rows of ``rows`` whose ``key`` is in ``ids``, without shuffling most others.
+def rows_near(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` falls into the slot of one in ``ids``: all that are wanted and few others.
 
-    Of the ids only their slots are broadcast, which are at most ``ID_SLOTS`` numbers; the rows
-    that hit one are then joined by the id itself.
+    No row is shuffled; what is broadcast are slots, ``ID_SLOTS`` numbers at most.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(ID_SLOTS))
-    hit = F.broadcast(ids.select(slot.alias("id_slot")).distinct())
-    return rows.join(hit, slot == F.col("id_slot"), "left_semi").join(ids.select(key).distinct(), key, "left_semi")
+    return rows.join(F.broadcast(ids.select(slot.alias("id_slot")).distinct()), slot == F.col("id_slot"), "left_semi")
+
+
+def rows_with(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is in ``ids``; few others are shuffled for it."""
+    return rows_near(rows, ids, key).join(ids.select(key).distinct(), key, "left_semi")

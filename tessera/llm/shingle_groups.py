@@ -16,6 +16,7 @@ part, but give no component its id.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -25,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import blocks, rows_with, stored
+from tessera.llm.common import blocks, rows_near, stored
 from tessera.llm.components import connected_components
 from tessera.llm.shingles import shingle_sets
 
@@ -44,8 +45,8 @@ def bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return bits[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0
 
 
-def shingle_spread(docs: DataFrame, words: int, least: int = 16) -> tuple[np.ndarray, np.ndarray]:
-    """Two bit maps over slots: those that two or more documents hit, and those that many hit.
+def shingle_spread(docs: DataFrame, words: int, least: int = 16) -> tuple[bytes, bytes]:
+    """Two compressed bit maps over slots: those that two or more documents hit, and those that many hit.
 
     Many means over ``least`` documents and over four times the mean.  The maps only steer the
     order and drop shingles that can't meet another; their size is fixed.
@@ -94,7 +95,7 @@ def shingle_spread(docs: DataFrame, words: int, least: int = 16) -> tuple[np.nda
         at = row["bucket"] << 13
         for bits, name in zip(maps, ("shared", "common")):
             bits[at : at + (1 << 13)] = np.frombuffer(row[name], np.uint8)
-    return maps[0], maps[1]
+    return tuple(zlib.compress(bits.tobytes(), 1) for bits in maps)
 
 
 def prefix_size(n: int, percent: int) -> int:
@@ -110,7 +111,7 @@ def prefixes(docs: DataFrame, spread: Broadcast, words: int, percent: int) -> Da
     """Per row: n_shingles, set_key (equal for equal sets), prefix_key, and the prefix shingles that other documents may hold with their places."""
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, common = spread.value
+        shared, common = (np.frombuffer(zlib.decompress(bits), np.uint8) for bits in spread.value)
         for batch in batches:
             for part in blocks(batch, "text"):
                 rows = []
@@ -131,7 +132,10 @@ def prefixes(docs: DataFrame, spread: Broadcast, words: int, percent: int) -> Da
 
 
 def whole_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Columns set_key and shingles of every set in ``pairs``; only the text of one document of each is read into a set again."""
+    """Columns set_key and shingles of every set in ``pairs``; mostly the text of one document of each is read into a set again.
+
+    A few other sets and repeats may be among them, which pairs never ask for or which pair alike.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,9 +145,8 @@ def whole_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -
                 yield pa.RecordBatch.from_pydict({"set_key": pa.array(keys, pa.int64()), "shingles": pa.array(found, pa.list_(pa.int64()))})
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    ids = stored(sets.join(wanted, "set_key", "left_semi").select("row_hash"), docs.sparkSession, "candidate-rows")
-    texts = rows_with(docs.select("row_hash", "text"), ids, "row_hash")
-    return texts.select("text").mapInArrow(read, "set_key long, shingles array<long>").groupBy("set_key").agg(F.any_value("shingles").alias("shingles"))
+    ids = sets.join(wanted, "set_key", "left_semi").select("row_hash")
+    return rows_near(docs.select("row_hash", "text"), ids, "row_hash").select("text").mapInArrow(read, "set_key long, shingles array<long>")
 
 
 def verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:

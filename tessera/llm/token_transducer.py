@@ -208,7 +208,10 @@ class TokenCounter:
         return (extra + np.bincount(np.array(owners)[part], counts, len(texts)).astype(np.int64)).tolist()
 
 
-load_counter = cache(TokenCounter)
+@cache
+def load_counter(vocabulary_file: str) -> TokenCounter:
+    """One TokenCounter for all tasks of a worker."""
+    return TokenCounter(vocabulary_file)
 
 
 def count_tokens(docs: DataFrame, vocabulary_file: str, limit: int = 2048, text: str = "text") -> DataFrame:
