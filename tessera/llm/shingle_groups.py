@@ -8,7 +8,9 @@ Documents with equal sets are one set from the start, and sets with equal prefix
 sizes form a group that joins as one.  A first round links every group to its best partner,
 which settles most copies; a second round takes every pair of groups that shares a prefix
 shingle and is still in different components, so no link between components is lost.
-Candidates are expanded to their members and verified on whole sets.
+Candidates are expanded to their members and verified on whole sets.  Where many groups
+meet at one shingle they form a crowd, whose pairs are compared within tiles of bounded
+size that only hand on the links that connect something.
 
 Documents without words, null texts included, link with nothing.  Rows without an id take
 part, but give no component its id.
@@ -27,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.common import blocks, rows_near, stored
-from tessera.llm.components import connected_components
+from tessera.llm.components import connected_components, local_components
 from tessera.llm.shingles import shingle_sets
 
 #: Shingles fall into 2 ** SLOT_BITS slots when their documents are counted; 16 bits of a slot lie within a bucket.
@@ -36,6 +38,9 @@ BUCKETS = 1 << SLOT_BITS - 16
 #: Shingles gathered before a task hands on their slots.
 FLUSH = 1 << 22
 
+#: Groups that may meet at one shingle before they are compared as a crowd, and sets in a block of a crowd.
+CROWD, BLOCK = 16, 512
+
 
 def slots_of(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.uint32)
@@ -157,6 +162,47 @@ def verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataF
     return pairs.select("a", "b").join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
 
 
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
+    """The size of the intersection of each set in ``a`` with each in ``b``."""
+    values, place, counts = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)
+    column = np.cumsum(counts > 1) - 1  # what only one set holds has no part in an intersection
+    row = np.repeat(np.arange(len(a) + len(b)), [len(x) for x in (*a, *b)])
+    row, place = row[counts[place] > 1], column[place[counts[place] > 1]]
+    order = np.argsort(place, kind="stable")
+    row, place = row[order], place[order]
+    both = np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, width):
+        part = slice(*np.searchsorted(place, [start, start + width]))
+        holds = np.zeros((len(a) + len(b), width), np.float32)
+        holds[row[part], place[part] - start] = 1
+        both += holds[: len(a)] @ holds[len(a) :].T
+    return both
+
+
+def crowd_links(sets: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets within each crowd; ``sets`` has crowd and set_key."""
+
+    def compare(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, block = rows["set_key"].to_numpy(), rows["block"].to_numpy()
+        found = [np.asarray(x.values) for x in rows["shingles"]]
+        sides = [np.flatnonzero(block == side.as_py()) for side in key[1:]]
+        sizes = np.array([len(x) for x in found])
+        x, y = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        if all(map(len, sides)):
+            both = common_shingles(*([found[i] for i in side] for side in sides))
+            i, j = np.nonzero(100 * both >= percent * (sizes[sides[0]][:, None] + sizes[sides[1]] - both))
+            x, y = sides[0][i], sides[1][j]
+        roots = local_components(len(ids), x, y)
+        moved = roots != np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[roots[moved]]})
+
+    blocks_of = sets.groupBy("crowd").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n_blocks"))
+    dealt = sets.join(blocks_of, "crowd").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("n_blocks")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))).join(whole, "set_key")
+    dealt = dealt.select("crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "set_key", "shingles")
+    return dealt.groupBy("crowd", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def fitting(a: str, b: str, percent: int) -> Column:
     """Whether two groups that share a shingle at these places can still be similar enough, by size and place."""
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
@@ -194,15 +240,23 @@ def group_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     placed = stored(placed, spark, "placed-sets")
     parts = placed.groupBy("head").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     open_entries = entries.join(parts, "head")
-    mixed = open_entries.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y")).where("x <> y").select("token")
-    open_entries = open_entries.join(mixed, "token").select("token", F.struct("head", "n_shingles", "place", "low", "high").alias("a"))
-    met = open_entries.join(open_entries.withColumnRenamed("a", "b"), "token")
-    apart = (F.col("a.low") != F.col("b.low")) | (F.col("a.high") != F.col("b.high")) | (F.col("a.low") != F.col("a.high"))
-    met = met.where((F.col("a.head") < F.col("b.head")) & apart & fitting("a", "b", percent)).select(F.col("a.head").alias("a_head"), F.col("b.head").alias("b_head"))
-    same = parts.where("low <> high").select(F.col("head").alias("a_head"), F.col("head").alias("b_head"))
+    mixed = open_entries.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y"), F.count("*").alias("n"), F.min("head").alias("first")).where("x <> y")
+    met = stored(open_entries.join(mixed, "token").select("token", "n", "first", F.struct("head", "n_shingles", "place").alias("a")), spark, "open-entries")
+    few = met.where(F.col("n") <= CROWD).select("token", "a")
+    few = few.join(few.withColumnRenamed("a", "b"), "token").where((F.col("a.head") < F.col("b.head")) & fitting("a", "b", percent))
+    few = few.select(F.col("a.head").alias("a_head"), F.col("b.head").alias("b_head")).distinct()
     left, right = (placed.select(F.col("head").alias(f"{side}_head"), F.col("set_key").alias(side), F.col("component").alias(f"{side}_part")) for side in "ab")
-    pairs = met.distinct().union(same).join(left, "a_head").join(right, "b_head").where("a_part <> b_part and (a_head <> b_head or a < b)").select("a", "b")
-    more = verified(spark, docs, sets, stored(pairs, spark, "second-pairs"), words, percent)
+    pairs = few.join(left, "a_head").join(right, "b_head").where("a_part <> b_part").select("a", "b")
+    more = stored(verified(spark, docs, sets, stored(pairs, spark, "second-pairs"), words, percent), spark, "second-links")
+
+    # Crowds: groups that meet at a crowded shingle, and groups whose own members are apart.
+    crowded = met.where(F.col("n") > CROWD).select(F.col("a.head").alias("head"), "first")
+    crowded = crowded.union(parts.where("low <> high").select("head", F.col("head").alias("first")))
+    crowds = connected_components(spark, crowded).withColumnRenamed("node", "head").union(crowded.where("head = first").select("head", "first").distinct())
+    crowds = crowds.groupBy("head").agg(F.min("component").alias("crowd"))
+    in_crowds = stored(placed.join(crowds, "head").select("crowd", "set_key"), spark, "crowds")
+    whole = whole_sets(docs, sets, in_crowds.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")), words)
+    more = more.union(stored(crowd_links(in_crowds, whole, percent), spark, "crowd-links"))
     components = connected_components(spark, links.union(more))
 
     reached = rows.join(components, F.col("set_key") == F.col("node"), "left").select("doc_id", "n_shingles", "set_key", F.coalesce("component", "set_key").alias("component"))
