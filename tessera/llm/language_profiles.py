@@ -43,7 +43,7 @@ def ngrams(text: str | None) -> np.ndarray:
 
 def counted(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct values of a sorted array and how often each occurs."""
-    starts = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    starts = np.flatnonzero(np.concatenate([grams[:1] == grams[:1], grams[1:] != grams[:-1]]))
     return grams[starts], np.diff(np.append(starts, len(grams)))
 
 

@@ -109,7 +109,8 @@ class Shard:
             won = free & (self.rows[slots] == left)
             self.keys[slots[won]] = keys[left[won]]
             left, slots = left[~won], (slots[~won] + 1) % len(self.keys)
-        self.log_p, self.log_rest = (np.nan_to_num(table[c].to_numpy().astype(float), nan=missing) for c, missing in (("log_p", 1.0), ("log_rest", 0.0)))
+        # The last value of each stands for a key that isn't there.
+        self.log_p, self.log_rest = (np.append(np.nan_to_num(table[c].to_numpy().astype(float), nan=missing), missing) for c, missing in (("log_p", 1.0), ("log_rest", 0.0)))
 
     def slots(self, keys: np.ndarray) -> np.ndarray:
         return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(self.shift)).astype(np.int64)
@@ -134,11 +135,11 @@ class Shard:
         for k in range(ORDER, 0, -1):
             part = grams[open_] & (1 << BITS * k) - 1
             rows = self.find(part + (k << BITS * ORDER))
-            known = (rows >= 0) & (self.log_p[rows] <= 0)
+            known = self.log_p[rows] <= 0
             total[open_[known]] += self.log_p[rows[known]]
             open_, part = open_[~known], part[~known]
             rows = self.find((part >> BITS) + (k - 1 << BITS * ORDER))
-            total[open_] += np.where(rows >= 0, self.log_rest[rows], 0.0)
+            total[open_] += self.log_rest[rows]
         total[open_] -= np.log(SYMBOLS)
         return total
 
