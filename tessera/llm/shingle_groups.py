@@ -36,7 +36,7 @@ from tessera.llm.shingles import shingle_sets
 SLOT_BITS = 28
 BUCKETS = 1 << SLOT_BITS - 16
 #: Shingles gathered before a task hands on their slots.
-FLUSH = 1 << 22
+FLUSH = 1 << 21
 
 #: Groups that may meet at one shingle before they are compared as a crowd, and sets in a block of a crowd.
 CROWD, BLOCK = 16, 512
@@ -139,19 +139,21 @@ def prefixes(docs: DataFrame, spread: Broadcast, words: int, percent: int) -> Da
 def whole_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """Columns set_key and shingles of every set in ``pairs``; mostly the text of one document of each is read into a set again.
 
-    A few other sets and repeats may be among them, which pairs never ask for or which pair alike.
+    Half of each hash is enough here: two sets are only compared with each other, where a chance
+    match of two different shingles is as good as impossible.  A few other sets and repeats may be
+    among the rows, which pairs never ask for or which pair alike.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
-                rows = [(set_key(s), s.view(np.int64)) for s in shingle_sets(part.column("text").to_pylist(), words)]
+                rows = [(set_key(s), (s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in shingle_sets(part.column("text").to_pylist(), words)]
                 keys, found = zip(*rows)
-                yield pa.RecordBatch.from_pydict({"set_key": pa.array(keys, pa.int64()), "shingles": pa.array(found, pa.list_(pa.int64()))})
+                yield pa.RecordBatch.from_pydict({"set_key": pa.array(keys, pa.int64()), "shingles": pa.array(found, pa.list_(pa.int32()))})
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     ids = sets.join(wanted, "set_key", "left_semi").select("row_hash")
-    return rows_near(docs.select("row_hash", "text"), ids, "row_hash").select("text").mapInArrow(read, "set_key long, shingles array<long>")
+    return rows_near(docs.select("row_hash", "text"), ids, "row_hash").select("text").mapInArrow(read, "set_key long, shingles array<int>")
 
 
 def verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
