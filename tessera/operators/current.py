@@ -53,19 +53,10 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return current_ratings_stored(ratings).select(*CURRENT_COLUMNS)
 
 
-def merge_current(stored: DataFrame, new_ratings: DataFrame) -> DataFrame:
-    """Merge new rating lines into stored current ratings (both keep ``line_no``).
+def merge_stored(parts: DataFrame) -> DataFrame:
+    """One row per pair from any number of reduced tables (with ``line_no`` and ``n_lines``) put together.
 
-    A stored row is replaced only by a line that wins under the same rule, and
-    line counts add up.  Merging batch by batch equals one pass over all lines.
+    The same rule picks the winner and line counts add up, so merging batch by batch
+    equals one pass over all lines.
     """
-    incoming = current_ratings_stored(new_ratings)
-    return _reduce(stored.select(*STORED_COLUMNS).unionByName(incoming), F.sum("n_lines"))
-
-
-def combine_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two reduced tables of current ratings (both with ``line_no`` and ``n_lines``)."""
-    return _reduce(
-        stored.select(*STORED_COLUMNS).unionByName(incoming.select(*STORED_COLUMNS)),
-        F.sum("n_lines"),
-    )
+    return _reduce(parts.select(*STORED_COLUMNS), F.sum("n_lines"))

@@ -113,13 +113,12 @@ def movie_popularity_top(current: DataFrame, catalogue: DataFrame, n: int = 20)
     )
 
 
-def rating_distinct_counts(
-    spark, ratings: DataFrame, current: DataFrame, catalogue: DataFrame
-) -> DataFrame:
+def rating_distinct_counts(spark, current: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Totals over the current ratings, whose ``n_lines`` add up to the number of valid lines."""
     movies = current.select("movie_id").distinct()
     uncatalogued = movies.join(catalogue.select("movie_id"), "movie_id", "left_anti")
     return spark.range(1).select(
-        ratings.select(F.count(F.lit(1))).scalar().alias("lines"),
+        current.select(F.coalesce(F.sum("n_lines"), F.lit(0))).scalar().alias("lines"),
         current.select(F.count(F.lit(1))).scalar().alias("ratings"),
         current.select(F.count_distinct("user_id")).scalar().alias("users"),
         movies.select(F.count(F.lit(1))).scalar().alias("movies"),

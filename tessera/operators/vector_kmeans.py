@@ -60,16 +60,15 @@ def _nearest(
     ratings: DataFrame, norms: DataFrame, centres: DataFrame, clusters: list[int], cnorm: dict[int, float]
 ) -> DataFrame:
     """movie_id, cluster, distance against sparse centres."""
+    # One row per user with a column per centre, so the join gives one row per rating.
+    by_user = centres.groupBy("user_id").agg(
+        *[F.coalesce(F.sum(F.when(F.col("cluster") == c, F.col("value"))), F.lit(0.0)).alias(f"c{c}") for c in clusters]
+    )
     dots = (
         ratings.select("movie_id", "user_id", "rating")
-        .join(centres, "user_id")
+        .join(by_user, "user_id")
         .groupBy("movie_id")
-        .agg(
-            *[
-                F.sum(F.when(F.col("cluster") == c, F.col("rating") * F.col("value"))).alias(f"d{c}")
-                for c in clusters
-            ]
-        )
+        .agg(*[F.sum(F.col("rating") * F.col(f"c{c}")).alias(f"d{c}") for c in clusters])
     )
     joined = norms.join(dots, "movie_id", "left")
 
@@ -88,6 +87,12 @@ def _centre_stats(centres: DataFrame) -> dict[int, float]:
     return {r.cluster: float(r.cc) for r in rows}
 
 
+def place_movies(current: DataFrame, centres: DataFrame, clusters: list[int]) -> DataFrame:
+    """movie_id, cluster and distance of every rated movie against fixed centres."""
+    norms = current.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("xx"))
+    return _nearest(current, norms, centres, clusters, _centre_stats(centres))
+
+
 def _update(ratings: DataFrame, assignment: DataFrame) -> DataFrame:
     """Sparse means: per (cluster, user) the summed ratings divided by the cluster size."""
     sizes = assignment.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as km
-from tessera.session import read_table
+from tessera.session import new_work_dir, read_table
 from tessera.sources import membership_file as mf
 from tessera.sources import points as pt
 
@@ -109,9 +109,11 @@ def point_cluster_examples(spark: SparkSession, data_dir: str, k: int = 5, n: in
     )
 
 
-def write_point_membership(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def write_point_membership(spark: SparkSession, data_dir: str, path: str | None = None, k: int = 5) -> DataFrame:
+    """Write the membership text file (to a new work folder unless ``path`` is given) and return its lines."""
     run = run_point_kmeans(spark, data_dir, k)
-    return mf.point_membership_lines(mf.membership(run.assignment(), "point_id"))
+    lines = mf.point_membership_lines(mf.membership(run.assignment(), "point_id"))
+    return mf.written_lines(lines, path or new_work_dir(spark, "point-membership"))
 
 
 def point_cluster_summary(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import current as cur
 from tessera.operators import pearson as pear
 from tessera.operators import rating_stats as stats
-from tessera.session import read_table
+from tessera.session import computed_once, read_table
 from tessera.sources import movie_lines as ml
 from tessera.sources import rating_lines as rl
 from tessera.streaming import tables as tb
@@ -66,9 +66,8 @@ def ingest_movie_lines(spark: SparkSession, data_dir: str, out_dir: str) -> None
 
 
 def rating_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ratings = load_ratings(spark, data_dir)
     return stats.rating_distinct_counts(
-        spark, ratings, cur.current_ratings(ratings), load_catalogue(spark, data_dir)
+        spark, computed_once(load_current(spark, data_dir)), load_catalogue(spark, data_dir)
     )
 
 
@@ -111,7 +110,7 @@ def request_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_pearson_scores(spark: SparkSession, data_dir: str, query_movie: int = 1) -> DataFrame:
-    return pear.pearson_scores(load_current(spark, data_dir), query_movie)
+    return pear.pearson_scores(computed_once(load_current(spark, data_dir)), query_movie)
 
 
 def similar_movies(
@@ -119,7 +118,7 @@ def similar_movies(
 ) -> DataFrame:
     """The five movies most Pearson-correlated with the query movie, with catalogue data."""
     return pear.similar_movies(
-        load_current(spark, data_dir), load_catalogue(spark, data_dir), query_movie, n
+        computed_once(load_current(spark, data_dir)), load_catalogue(spark, data_dir), query_movie, n
     )
 
 
@@ -297,37 +296,25 @@ WHERE rank <= 5
 """
 
 
-def merge_new_rating_lines(
-    spark: SparkSession, data_dir: str, table_dir: str, buckets: int = 64
-) -> DataFrame:
+def merge_new_rating_lines(spark: SparkSession, data_dir: str, table_dir: str) -> DataFrame:
     """Merge the rating lines that arrived since the last run into a stored current-ratings table.
 
-    Line numbers rise with arrival, so a run takes the lines above the highest
-    line number already merged, upserts their winners into the bucketed table at
-    ``table_dir`` (a stored row is replaced only by a line that wins), then records
-    the run.  A run retried after a failure reuses its run number, and buckets it
-    already rewrote are skipped, so no line is counted twice.  Returns the table.
+    Line numbers rise with arrival, so a run takes the lines above the highest one merged
+    so far, writes their winners to a folder of its own and then records the run.  A run
+    repeated after a failure writes the same folder anew, with all lines that have arrived
+    by then.  Returns the table.
     """
     marker = f"{table_dir}/_runs"
+    run, through = 0, None
     if tb.path_exists(spark, marker):
         last = spark.read.parquet(marker).agg(F.max("run"), F.max("through")).first()
         run, through = last[0] + 1, last[1]
-    else:
-        run, through = 0, None
     lines = read_table(spark, data_dir, "rating_lines")
     if through is not None:
         lines = lines.where(F.col("line_no") > F.lit(through))
-    lines = lines.persist()
     newest = lines.agg(F.max("line_no")).first()[0]
     if newest is not None:
-        tb.upsert(
-            cur.current_ratings_stored(rl.valid_ratings(lines)),
-            f"{table_dir}/current",
-            ["user_id", "movie_id"],
-            cur.combine_current,
-            run,
-            buckets,
-        )
+        arrived = lines.where(F.col("line_no") <= F.lit(newest))
+        tb.append_batch(cur.current_ratings_stored(rl.valid_ratings(arrived)), f"{table_dir}/current", run)
         spark.createDataFrame([(run, newest)], "run long, through long").write.mode("append").parquet(marker)
-    lines.unpersist()
-    return tb.read_upserted(spark, f"{table_dir}/current").select(*cur.CURRENT_COLUMNS)
+    return tb.read_merged(spark, f"{table_dir}/current", cur.merge_stored).select(*cur.CURRENT_COLUMNS)

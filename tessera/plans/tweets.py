@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import jaccard as jc
 from tessera.operators import simjoin as sj
 from tessera.operators.kmedoids import kmedoids
-from tessera.session import read_table
+from tessera.session import new_work_dir, read_table
 from tessera.sources import membership_file as mf
 from tessera.sources import tweet_lines as tl
 from tessera.sources.files import read_seed_file
@@ -157,9 +157,11 @@ def tweet_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return mf.membership(run.assignment(), "tweet_id").select("cluster", "size", "ids")
 
 
-def write_tweet_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_tweet_membership(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the membership text file (to a new work folder unless ``path`` is given) and return its lines."""
     run = run_kmedoids(spark, data_dir)
-    return mf.tweet_membership_lines(mf.membership(run.assignment(), "tweet_id"))
+    lines = mf.tweet_membership_lines(mf.membership(run.assignment(), "tweet_id"))
+    return mf.written_lines(lines, path or new_work_dir(spark, "tweet-membership"))
 
 
 def tweet_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,22 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<data_dir>/<name>.parquet``, spread over the cluster."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+    """Read one Parquet table ``<data_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the default parallelism when the scan is coarser.
-
-    Parsing raw lines is CPU-heavy and runs in the scan's tasks; a table stored
-    as a few large row groups would otherwise be parsed by a few cores.  Inputs
-    that already split into at least as many tasks as the cluster has cores, as
-    large tables do, are left as they are.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` kept in the checkpoint folder, for results that one query reads several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -31,7 +31,12 @@ def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     Each line is parsed into a VARIANT once; the fields and their JSON kinds are
     read from that value in later projections.
     """
-    parsed = lines.select("line_no", F.try_parse_json(F.col("line")).alias("doc"))
+    # The parser stops after the first value, so the line is read as the first element of a list
+    # whose second and last one is known; then nothing else can stand on the line.
+    mark = F.md5("line")
+    listed = lines.select("line_no", mark.alias("mark"), F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), mark, F.lit('"]'))).alias("list"))
+    whole = (F.try_variant_get("list", "$[1]", "string") == F.col("mark")) & F.variant_get("list", "$[2]", "variant").isNull()
+    parsed = listed.select("line_no", F.when(whole, F.variant_get("list", "$[0]", "variant")).alias("doc"))
     parts = parsed.select(
         "line_no",
         F.col("doc").isNull().alias("bad_json"),

@@ -131,3 +131,22 @@ def test_point_validation(spark):
     assert sorted(tuple(r) for r in pt.valid_points(df).collect()) == [(1, 0.5, 0.5), (6, -999.5, 1000.0)]
     reasons = sorted((r.point_id, r.reason) for r in pt.point_rejects(df).collect())
     assert reasons == [(2, "missing"), (3, "not_finite"), (4, "not_finite"), (5, "conflict"), (5, "conflict")]
+
+
+def test_only_complete_json_values_are_read(spark):
+    # Made-up lines with something after the first value, or a repeated key.
+    good = '{"id": 5, "text": "a"}'
+    lines = [good, good + " trailing", good + good, good + ", 1", "[] x", "[]", good + '], ["x"', '{"id": 6, "text": "a"', "", None]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    found = {r.line_no: r.reason for r in tl.parse_tweet_lines(table).collect()}
+    assert found == {0: None, 5: "not_object"} | {i: "not_json" for i in (1, 2, 3, 4, 6, 7, 8, 9)}
+
+
+def test_membership_file_holds_the_returned_lines(spark, tmp_path):
+    from tessera.sources import membership_file as mf
+
+    members = mf.membership(spark.createDataFrame([(7, 1), (4, 1), (9, 3)], "point_id long, cluster int"), "point_id")
+    lines = mf.written_lines(mf.point_membership_lines(members), str(tmp_path / "file"))
+    expected = [mf.POINT_HEADER, "1 : 4 ,7 ,", "3 : 9 ,"]
+    assert [r.line for r in lines.orderBy("pos").collect()] == expected
+    assert [r.value for r in spark.read.text(str(tmp_path / "file")).collect()] == expected

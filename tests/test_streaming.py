@@ -64,11 +64,11 @@ def test_current_merge_survives_restart(spark, tmp_path, data_root, rating_sourc
     folder, staged = rating_source
     out = str(tmp_path / "out")
     run_twice(
-        spark, folder, "rating_lines", staged, lambda s, o: jobs.run_current_merge(spark, s, o, buckets=8), out
+        spark, folder, "rating_lines", staged, lambda s, o: jobs.run_current_merge(spark, s, o), out
     )
     lines = spark.read.parquet(f"{data_root}/sf0.001/rating_lines.parquet")
     want = cur.current_ratings(rl.valid_ratings(lines))
-    got = tb.read_upserted(spark, f"{out}/current").select(*cur.CURRENT_COLUMNS)
+    got = jobs.read_current(spark, out).select(*cur.CURRENT_COLUMNS)
     assert rows(got) == rows(want)
 
 
@@ -76,7 +76,7 @@ def test_daily_counts_survive_restart(spark, tmp_path, data_root, rating_source)
     folder, staged = rating_source
     out = str(tmp_path / "out")
     run_twice(
-        spark, folder, "rating_lines", staged, lambda s, o: jobs.run_daily_counts(spark, s, o, buckets=8), out
+        spark, folder, "rating_lines", staged, lambda s, o: jobs.run_daily_counts(spark, s, o), out
     )
     lines = spark.read.parquet(f"{data_root}/sf0.001/rating_lines.parquet")
     want = (
@@ -85,7 +85,7 @@ def test_daily_counts_survive_restart(spark, tmp_path, data_root, rating_source)
         .groupBy("movie_id", utc_day(F.col("rated_at")).alias("day"))
         .agg(F.count(F.lit(1)).alias("lines"), F.sum("rating").alias("rating_sum"))
     )
-    got = tb.read_upserted(spark, f"{out}/daily").select("movie_id", "day", "lines", "rating_sum")
+    got = jobs.read_daily_counts(spark, out).select("movie_id", "day", "lines", "rating_sum")
     assert rows(got) == rows(want)
 
 
@@ -98,10 +98,10 @@ def test_tweet_ingest_and_hourly_clusters_survive_restart(spark, tmp_path, data_
     out_a, out_b = str(tmp_path / "a"), str(tmp_path / "b")
     publish(staged[:1], folder, "tweet_lines")
     jobs.run_tweet_ingest(spark, tb.table_stream(spark, folder, "tweet_lines", 1), out_a)
-    jobs.run_hourly_clusters(spark, tb.table_stream(spark, folder, "tweet_lines", 1), medoids, out_b, 8)
+    jobs.run_hourly_clusters(spark, tb.table_stream(spark, folder, "tweet_lines", 1), medoids, out_b)
     publish(staged[1:], folder, "tweet_lines")
     jobs.run_tweet_ingest(spark, tb.table_stream(spark, folder, "tweet_lines", 1), out_a)
-    jobs.run_hourly_clusters(spark, tb.table_stream(spark, folder, "tweet_lines", 1), medoids, out_b, 8)
+    jobs.run_hourly_clusters(spark, tb.table_stream(spark, folder, "tweet_lines", 1), medoids, out_b)
 
     got = tb.read_batches(spark, f"{out_a}/tweets").drop("batch").select(*tl.TWEET_COLUMNS)
     assert rows(got) == rows(tl.tweets(lines))
@@ -113,20 +113,43 @@ def test_tweet_ingest_and_hourly_clusters_survive_restart(spark, tmp_path, data_
         .groupBy("cluster", "hour")
         .agg(F.count(F.lit(1)).alias("posts"), F.sum("distance").alias("cost"))
     )
-    got = tb.read_upserted(spark, f"{out_b}/hourly").select("cluster", "hour", "posts", "cost")
+    got = jobs.read_hourly_clusters(spark, out_b).select("cluster", "hour", "posts", "cost")
     norm = lambda rs: sorted((c, h, p, round(x, 9)) for c, h, p, x in rs)
     assert norm(rows(got)) == norm(rows(want))
 
 
-def test_upsert_replay_is_idempotent(spark, tmp_path):
+def test_replayed_batches_count_once_and_compaction_changes_nothing(spark, tmp_path):
     path = str(tmp_path / "t")
-    add = lambda s, i: s.unionByName(i).groupBy("k").agg(F.sum("v").alias("v"))
+    add = lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v"))
     first = spark.createDataFrame([(1, 1.0), (2, 2.0)], "k long, v double")
     second = spark.createDataFrame([(2, 5.0), (3, 1.0)], "k long, v double")
-    tb.upsert(first, path, ["k"], add, batch_id=0, buckets=4)
-    tb.upsert(second, path, ["k"], add, batch_id=1, buckets=4)
-    tb.upsert(second, path, ["k"], add, batch_id=1, buckets=4)  # a replayed batch
-    assert rows(tb.read_upserted(spark, path)) == [(1, 1.0), (2, 7.0), (3, 1.0)]
+    tb.append_batch(first, path, 0)
+    tb.compact(spark, path, add)
+    tb.append_batch(second, path, 1)
+    tb.append_batch(second, path, 1)  # a replayed batch
+    assert rows(tb.read_merged(spark, path, add)) == [(1, 1.0), (2, 7.0), (3, 1.0)]
+    tb.compact(spark, path, add)
+    assert rows(tb.read_merged(spark, path, add)) == [(1, 1.0), (2, 7.0), (3, 1.0)]
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_current_merge_survives_a_stop_between_writes(spark, tmp_path, data_root, rating_source, monkeypatch, writes):
+    folder, staged = rating_source
+    out, done, append = str(tmp_path / "out"), [], tb.append_batch
+
+    def stopping(*args):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        append(*args)
+        done.append(args[1])
+
+    publish(staged, folder, "rating_lines")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped"):
+        patched.setattr(tb, "append_batch", stopping)
+        jobs.run_current_merge(spark, tb.table_stream(spark, folder, "rating_lines", 1), out)
+    jobs.run_current_merge(spark, tb.table_stream(spark, folder, "rating_lines", 1), out)
+    lines = spark.read.parquet(f"{data_root}/sf0.001/rating_lines.parquet")
+    assert rows(jobs.read_current(spark, out).select(*cur.CURRENT_COLUMNS)) == rows(cur.current_ratings(rl.valid_ratings(lines)))
 
 
 def test_request_answers_once(spark, tmp_path, data_root):
@@ -160,10 +183,10 @@ def test_movie_placement_stream_matches_batch(spark, tmp_path, data_root, rating
         folder,
         "rating_lines",
         staged,
-        lambda s, o: jobs.run_movie_cluster_assign(spark, s, run.centres, run.clusters, o, buckets=8),
+        lambda s, o: jobs.run_current_merge(spark, s, o),
         out,
     )
-    got = {r.movie_id: (r.cluster, r.distance) for r in tb.read_upserted(spark, f"{out}/assign").collect()}
+    got = {r.movie_id: (r.cluster, r.distance) for r in jobs.read_movie_clusters(spark, run.centres, run.clusters, out).collect()}
     want = {r.movie_id: (r.cluster, r.distance) for r in run.assignment.collect()}
     assert set(got) == set(want)
     for m, (c, d) in want.items():
@@ -183,9 +206,11 @@ def test_batch_merge_of_new_lines(spark, tmp_path, data_root):
     pq.write_table(table.slice(0, half), f"{early}/rating_lines.parquet")
     pq.write_table(table, f"{full}/rating_lines.parquet")
     store = str(tmp_path / "store")
-    rp.merge_new_rating_lines(spark, early, store, buckets=8)
-    got = rp.merge_new_rating_lines(spark, full, store, buckets=8)
-    again = rp.merge_new_rating_lines(spark, full, store, buckets=8)  # nothing new arrived
+    # The first run stops before it is recorded, and more lines arrive before it is repeated.
+    rp.merge_new_rating_lines(spark, early, store)
+    os.rename(f"{store}/_runs", f"{store}/lost")
+    got = rp.merge_new_rating_lines(spark, full, store)
+    again = rp.merge_new_rating_lines(spark, full, store)  # nothing new arrived
     want = rp.current_ratings(spark, full)
     assert rows(got) == rows(want)
     assert rows(again) == rows(want)
