@@ -50,8 +50,8 @@ def bit(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
     return bits[places >> 3] >> (places & 7).astype(np.uint8) & 1 > 0
 
 
-def shingle_spread(docs: DataFrame, words: int, least: int = 16) -> tuple[bytes, bytes]:
-    """Two compressed bit maps over slots: those that two or more documents hit, and those that many hit.
+def shingle_spread(docs: DataFrame, words: int, least: int = 16) -> tuple[list[bytes], list[bytes]]:
+    """Two bit maps over slots, each as compressed buckets: those that two or more documents hit, and those that many hit.
 
     Many means over ``least`` documents and over four times the mean.  The maps only steer the
     order and drop shingles that can't meet another; their size is fixed.
@@ -80,9 +80,12 @@ def shingle_spread(docs: DataFrame, words: int, least: int = 16) -> tuple[bytes,
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, counts = None, np.zeros(1 << 16, np.int64)
 
+        def packed(hits: np.ndarray) -> bytes:
+            return zlib.compress(np.packbits(hits, bitorder="little").tobytes(), 1)
+
         def total() -> pa.RecordBatch:
             many = counts > max(least, 4 * counts.mean())
-            return pa.RecordBatch.from_pydict({"bucket": np.array([bucket], np.int32), "shared": [np.packbits(counts > 1, bitorder="little").tobytes()], "common": [np.packbits(many, bitorder="little").tobytes()]})
+            return pa.RecordBatch.from_pydict({"bucket": np.array([bucket], np.int32), "shared": [packed(counts > 1)], "common": [packed(many)]})
 
         for batch in batches:
             for own, slots in zip(batch.column("bucket").to_pylist(), batch.column("slots").to_pylist()):
@@ -95,12 +98,17 @@ def shingle_spread(docs: DataFrame, words: int, least: int = 16) -> tuple[bytes,
             yield total()
 
     dealt = docs.select("text").mapInArrow(deal, "bucket int, slots binary").repartition("bucket").sortWithinPartitions("bucket")
-    maps = np.zeros((2, 1 << SLOT_BITS - 3), np.uint8)
+    maps: tuple[list, list] = ([b""] * BUCKETS, [b""] * BUCKETS)
     for row in dealt.mapInArrow(add_up, "bucket int, shared binary, common binary").toLocalIterator():
-        at = row["bucket"] << 13
         for bits, name in zip(maps, ("shared", "common")):
-            bits[at : at + (1 << 13)] = np.frombuffer(row[name], np.uint8)
-    return tuple(zlib.compress(bits.tobytes(), 1) for bits in maps)
+            bits[row["bucket"]] = bytes(row[name])
+    return maps
+
+
+def unpacked(parts: list[bytes]) -> np.ndarray:
+    """A whole bit map from its compressed buckets; an empty one has no bit set."""
+    none = bytes(1 << 13)
+    return np.frombuffer(b"".join(zlib.decompress(part) if part else none for part in parts), np.uint8)
 
 
 def prefix_size(n: int, percent: int) -> int:
@@ -116,7 +124,7 @@ def prefixes(docs: DataFrame, spread: Broadcast, words: int, percent: int) -> Da
     """Per row: n_shingles, set_key (equal for equal sets), prefix_key, and the prefix shingles that other documents may hold with their places."""
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared, common = (np.frombuffer(zlib.decompress(bits), np.uint8) for bits in spread.value)
+        shared, common = map(unpacked, spread.value)
         for batch in batches:
             for part in blocks(batch, "text"):
                 rows = []
