@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import vector_kmeans as vk
-from tessera.operators.pearson import all_neighbours
+from tessera.operators.pearson import all_neighbours, dense_pearson_scores, top_scores
 from tessera.operators.rating_stats import genre_pieces
 from tessera.plans.ratings import load_catalogue, load_current
+from tessera.session import computed_once, new_work_dir, read_table
+from tessera.sources import matrix_lines as mx
+from tessera.sources.movie_lines import movie_rejects as rejected_lines
 
 K = 10
 ROUNDS = 5
@@ -56,3 +59,24 @@ def cluster_genre_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_movie_neighbours(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Every non-constant movie's five most Pearson-correlated movies."""
     return all_neighbours(load_current(spark, data_dir), n)
+
+
+def movie_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue lines that cannot be read, with the first reason they fail."""
+    return rejected_lines(read_table(spark, data_dir, "movie_lines"))
+
+
+def read_item_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense rating vector of every movie of the rating matrix."""
+    return mx.item_vectors(mx.parse_matrix_lines(read_table(spark, data_dir, "matrix_lines")))
+
+
+def matrix_similar_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None, query_movie: int = 1, n: int = 5) -> DataFrame:
+    """The n movies of the rating matrix most correlated with ``query_movie``, with title and genres.
+
+    Writes the unreadable lines to ``rejects`` in ``out_dir``, or in a new work folder.
+    """
+    parsed = computed_once(mx.parse_matrix_lines(read_table(spark, data_dir, "matrix_lines")))
+    mx.matrix_rejects(parsed).write.mode("overwrite").parquet(f"{out_dir or new_work_dir(spark, 'matrix-similar-movies')}/rejects")
+    scores = dense_pearson_scores(mx.item_vectors(parsed), query_movie).where(F.col("movie_id") != query_movie)
+    return top_scores(scores, load_catalogue(spark, data_dir), n)

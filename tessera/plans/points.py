@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import kmeans as km
-from tessera.session import new_work_dir, read_table
+from tessera.session import computed_once, new_work_dir, read_table
 from tessera.sources import membership_file as mf
+from tessera.sources import point_lines as pl
 from tessera.sources import points as pt
 
 
@@ -79,9 +80,28 @@ def point_kmeans_job(spark: SparkSession, data_dir: str, out_dir: str, k: int =
     run.assignment().select("point_id", "cluster").write.mode("overwrite").parquet(
         f"{out_dir}/assignment"
     )
+    _write_members(run, out_dir)
+    return km.fit_summary(run)
+
+
+def _write_members(run: km.KMeansRun, out_dir: str) -> None:
     members = mf.membership(run.assignment(), "point_id")
     mf.write_membership_file(mf.point_membership_lines(members), f"{out_dir}/membership")
-    return km.fit_summary(run)
+
+
+def points_file_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 5) -> DataFrame:
+    """Raw point lines to clusters: point_id, x, y and cluster of every readable point.
+
+    Writes the unreadable lines (``rejects``), the membership file (``membership``) and the
+    fit with its squared error (``fit``) to ``out_dir``, or to a new work folder.
+    """
+    out_dir = out_dir or new_work_dir(spark, "points-file-kmeans")
+    parsed = pl.parse_point_lines(read_table(spark, data_dir, "point_lines"))
+    pl.point_line_rejects(parsed).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    run = km.kmeans(computed_once(pl.line_points(parsed)), k)
+    _write_members(run, out_dir)
+    km.fit_summary(run).write.mode("overwrite").parquet(f"{out_dir}/fit")
+    return run.assignment().select("point_id", "x", "y", "cluster")
 
 
 def point_kmeans_fit(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

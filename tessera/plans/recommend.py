@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import als as al
@@ -39,6 +39,22 @@ def train(
     )
 
 
+def als_factor_drift(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """How far each side's factors moved in every round after the first: root mean square and largest change."""
+    run = train(spark, data_dir, rounds)
+    kept = None
+    for r in range(1, rounds + 1):
+        for side, table in zip(("user", "item"), run.round_factors(spark, r)):
+            part = table.select(F.lit(r).alias("round"), F.lit(side).alias("side"), "id", "factors")
+            kept = part if kept is None else kept.unionByName(part)
+    before = F.lag("factors").over(Window.partitionBy("side", "id").orderBy("round"))
+    moved = kept.withColumn("before", before).where(F.col("before").isNotNull())
+    change = F.explode(F.zip_with("factors", "before", lambda a, b: F.abs(a - b))).alias("change")
+    return moved.select("round", "side", change).groupBy("round", "side").agg(
+        F.sqrt(F.avg(F.col("change") * F.col("change"))).alias("rms_change"), F.max("change").alias("max_change")
+    )
+
+
 def als_initial_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = load_current(spark, data_dir)
     users = al.initial_factors(cur, "user_id", RANK, SEED).select(F.lit("user").alias("side"), "id", "factors")

@@ -17,6 +17,7 @@ from tessera.session import new_work_dir, read_table
 from tessera.sources import membership_file as mf
 from tessera.sources import tweet_lines as tl
 from tessera.sources.files import read_seed_file
+from tessera.sources.seed_lines import seeds as seed_list
 
 K = 25
 
@@ -117,6 +118,26 @@ def kmedoids_from_seed_file(
     return kmedoids(sets, seeds, rule, accept)
 
 
+def read_seed_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster number and post id of every line of the seed list."""
+    return seed_list(read_table(spark, data_dir, "seed_lines"))
+
+
+def kmedoids_from_seed_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Final cluster and distance of every post, grouped around the posts of the table ``seed_lines``.
+
+    Writes the membership file (``membership``) and the fit (``fit``) to ``out_dir``, or to a
+    new work folder.
+    """
+    out_dir = out_dir or new_work_dir(spark, "seeded-kmedoids")
+    sets = load_sets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    seeds = read_seed_list(spark, data_dir)
+    run = kmedoids(sets, jc.collect_medoids(jc.resolve_seed_ids(sets, seeds), seeds.count()))
+    _write_members(run, out_dir)
+    kmedoids_fit(run, spark).write.mode("overwrite").parquet(f"{out_dir}/fit")
+    return run.assignment()
+
+
 def tweet_kmedoids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final cluster and distance of every post after the improving sweep."""
     return run_kmedoids(spark, data_dir).assignment()
@@ -147,9 +168,20 @@ def tweet_kmedoids_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     """The full job: cluster, write the assignment and the membership file, return the fit."""
     run = run_kmedoids(spark, data_dir)
     run.assignment().write.mode("overwrite").parquet(f"{out_dir}/assignment")
+    _write_members(run, out_dir)
+    return kmedoids_fit(run, spark)
+
+
+def _write_members(run: jc.SweepResult, out_dir: str) -> None:
     members = mf.membership(run.assignment(), "tweet_id")
     mf.write_membership_file(mf.tweet_membership_lines(members), f"{out_dir}/membership")
-    return kmedoids_fit(run, spark)
+
+
+def tweet_cluster_medoid_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cluster with its final medoid and that post's text, unchanged."""
+    medoids = spark.createDataFrame([(c, m) for c, m, _ in run_kmedoids(spark, data_dir).medoids], "cluster int, medoid_id bigint")
+    texts = load_tweets(spark, data_dir).select(F.col("tweet_id").alias("medoid_id"), "text")
+    return texts.join(F.broadcast(medoids), "medoid_id").select("cluster", "medoid_id", "text")
 
 
 def tweet_membership(spark: SparkSession, data_dir: str) -> DataFrame:
