@@ -76,9 +76,13 @@ def als_user_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User and movie factors after ten rounds from the hashed start."""
-    return train(spark, data_dir).factors()
+def als_factors(spark: SparkSession, data_dir: str, work_dir: str | None = None, rounds: int = ROUNDS) -> DataFrame:
+    """User and movie factors after ten rounds from the hashed start.
+
+    Rounds are kept in ``work_dir``; a run that was stopped goes on from its last complete
+    round when it is given the same folder again.
+    """
+    return train(spark, data_dir, rounds, work_dir=work_dir).factors()
 
 
 def als_constant_start(spark: SparkSession, data_dir: str) -> DataFrame:
