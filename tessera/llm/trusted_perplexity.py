@@ -180,11 +180,16 @@ def add_perplexity(docs: DataFrame, model: DataFrame, text: str = "text", most_r
 
 
 def perplexity_limits(scored: DataFrame, lang: str, quantile: float) -> dict[str | None, float]:
-    """The quantile of perplexity for each language, and under None for all together."""
+    """The quantile of perplexity for each language, and under None for all together.
+
+    A language with too few documents for the quantile to leave one out gets at least the
+    limit of all together, so that one or two easy texts don't set it.
+    """
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
-    rows = scored.where(F.col(lang).isNotNull()).groupBy(F.col(lang).alias("lang")).agg(limit).collect()
+    rows = scored.where(F.col(lang).isNotNull() & F.col("perplexity").isNotNull()).groupBy(F.col(lang).alias("lang")).agg(limit, F.count("*").alias("n")).collect()
     overall = scored.agg(limit).first()["limit"]
-    return {row["lang"]: row["limit"] for row in rows} | {None: float("inf") if overall is None else overall}
+    limits = {row["lang"]: row["limit"] if row["n"] * (1 - quantile) >= 1 else max(row["limit"], overall) for row in rows}
+    return limits | {None: float("inf") if overall is None else overall}
 
 
 def judge_quality(
@@ -194,20 +199,20 @@ def judge_quality(
     doc_id: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
-    quantile: float = 0.995,
-    slack: float = 1.25,
+    quantile: float = 0.98,
 ) -> DataFrame:
     """``docs`` with perplexity, its limit and kept.
 
     Three quarters of ``trusted`` (rows with the columns of ``docs``) train the model; the rest sets
-    each language's limit: ``slack`` times that quantile of its perplexity.  A language without
-    trusted documents gets the limit of all together.
+    each language's limit: that quantile of its perplexity.  A higher one would be set by a few
+    odd trusted texts and let much repetitive text pass.  A language without trusted documents
+    gets the limit of all together.
     """
     fold = F.pmod(F.xxhash64(doc_id, text), F.lit(4))
     model = kneser_ney(spark, trusted.where(fold > 0), text)
     limits = perplexity_limits(add_perplexity(trusted.where(fold == 0).select(lang, text), model, text), lang, quantile)
-    limit: Column = F.lit(slack * limits.pop(None))
+    limit: Column = F.lit(limits.pop(None))
     for one, value in limits.items():
-        limit = F.when(F.col(lang) == one, slack * value).otherwise(limit)
+        limit = F.when(F.col(lang) == one, value).otherwise(limit)
     scored = add_perplexity(docs, model, text).withColumn("perplexity_limit", limit)
     return scored.withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("perplexity_limit"), F.lit(False)))
