@@ -5,8 +5,9 @@ document, its counts and the hashes of its normalised lines; how often a line oc
 on its host, which lines are removed and what is left of a document then come from
 that small table.
 
-A null text has no words.  Rows with the same id and text get the same result, and each
-counts as a document.  A null host is a host of its own.
+A null text has no words.  Rows with the same id and text get the same result.  Copies of
+a text count once on a host, so they don't make its lines frequent.  A null host is a host
+of its own.
 """
 
 from __future__ import annotations
@@ -63,18 +64,13 @@ def repeated_words(words: Column) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """Each line with a word: hash of its normal form, place, number of words, and whether it is the first such line."""
+    """Each line with a word: hash of its normal form, place and number of words."""
 
     def described(line: Column, i: Column) -> Column:
         words = words_of(F.lower(line))
         return bind(words, lambda w: F.struct(F.xxhash64(F.array_join(w, " ")).alias("line"), i.alias("pos"), F.size(w).alias("words")))
 
-    def marked(ordered: Column) -> Column:
-        first = lambda x, j: F.coalesce(F.get(ordered, j - 1)["line"] != x["line"], F.lit(True))
-        return F.transform(ordered, lambda x, j: F.struct(x["line"], x["pos"], x["words"], first(x, j).cast("int").alias("first")))
-
-    lines = F.filter(F.transform(F.split(text, "\n"), described), lambda x: x["words"] > 0)
-    return bind(F.array_sort(lines), marked)
+    return F.filter(F.transform(F.split(text, "\n"), described), lambda x: x["words"] > 0)
 
 
 def profile(docs: DataFrame, doc_id: str, text: str, host: str) -> DataFrame:
@@ -101,25 +97,20 @@ def line_frequency_rules(
     text: str = "text",
     host: str = "source",
     min_docs: int = 20,
-    max_share: float = 0.05,
     min_left: float = 0.3,
 ) -> DataFrame:
     """Counts and verdict of each document.
 
-    A line is removed on a host where more than ``min_docs`` documents and more than the
-    share ``max_share`` of all documents hold it.  A document is kept if it passes the base
-    rules (ten words, at most a fifth of them in repeated windows) and at least the share
+    A line is removed on a host where more than ``min_docs`` documents with different texts
+    hold it, however large the host is.  A document is kept if it passes the base rules (ten words, at most a fifth of them in repeated windows) and at least the share
     ``min_left`` of its words is in lines that stay.  ``removed_lines`` lists the places of
     the removed lines, from 0; ``remove_lines`` applies them to the texts.
     """
     docs_profile = stored(profile(docs, doc_id, text, host), spark, "line-profile")
     lines = docs_profile.select("doc_id", "text_hash", "host", F.inline("lines"))
-    hosts = docs_profile.groupBy("host").agg(F.count("*").alias("host_docs"))
     frequent = (
-        lines.groupBy("host", "line").agg(F.sum("first").alias("n_docs"))
-        .where(F.col("n_docs") > min_docs)
-        .join(hosts, "host")
-        .where(F.col("n_docs") > max_share * F.col("host_docs"))
+        lines.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("n_texts"))
+        .where(F.col("n_texts") > min_docs)
         .select("host", "line")
     )
     removed = (
