@@ -3,7 +3,8 @@
 Three patterns find assignments, access key ids and long hexadecimal runs.  The
 entropy search adds strings that no pattern names: every run of key characters is
 read with a sliding window whose Shannon entropy is kept by adding the character
-that enters and removing the one that leaves.  Each character class has its own
+that enters and removing the one that leaves.  One window at the limit marks the
+whole run, since the rest of a key is as secret.  Each character class has its own
 limit, since random hexadecimal text can't reach the entropy of random base-64
 text.  Strings that look random but are public (UUIDs, digests with a label,
 placeholders) are suppressed by an allow list.
@@ -30,7 +31,7 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Least bits per character of a window, by the class of its string.
-LIMITS = {"hex": 3.0, "alphanumeric": 3.75, "base64": 3.9}
+LIMITS = {"hex": 3.0, "one case": 3.5, "alphanumeric": 3.75, "base64": 3.9}
 #: Public strings that look random.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUID
@@ -48,7 +49,9 @@ def character_class(value: str) -> str | None:
         return None
     if re.fullmatch(r"[0-9a-fA-F]+", value):
         return "hex"
-    return "alphanumeric" if value.isalnum() else "base64"
+    if not value.isalnum():
+        return "base64"
+    return "one case" if value.islower() or value.isupper() else "alphanumeric"
 
 
 def entropy_spans(value: str, limit: float) -> list[tuple[int, int]]:
@@ -85,7 +88,8 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
             continue
         if ALLOWED.fullmatch(value) or DIGEST_LABEL.search(text, max(0, at - 12), at):
             continue
-        found += [(at + a, at + b, 3) for a, b in entropy_spans(value, LIMITS[kind])]
+        if entropy_spans(value, LIMITS[kind]):
+            found.append((*m.span(), 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
 
