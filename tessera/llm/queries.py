@@ -1,7 +1,7 @@
 """The corpus operators over the tables of a data folder, with production settings.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``labels.parquet`` and ``embeddings.parquet``, reads whole tables and returns one row per
+``labels.parquet``, ``embeddings.parquet`` and ``pages.parquet``, reads whole tables and returns one row per
 document, piece or vector.  Tokenizer files come from the folder in TOKENIZER_DIR.
 """
 
@@ -19,10 +19,13 @@ from tessera.llm.piece_lattice import segment_pieces
 from tessera.llm.secret_scan import scan_secrets
 from tessera.llm.sequence_packing import pack_documents
 from tessera.llm.shingle_groups import group_documents
+from tessera.llm.source_divergence import source_divergence
 from tessera.llm.token_transducer import count_tokens
 from tessera.llm.toxicity import learn_toxicity, score_toxicity
 from tessera.llm.trusted_perplexity import judge_quality
 from tessera.llm.vector_links import link_vectors
+from tessera.llm.warc_archive import read_warc, write_warc
+from tessera.session import new_work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,3 +95,20 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best segmentation of each document into pieces, with the scores and sizes of the four best."""
     return segment_pieces(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer_file("piece_bpe_32k.model")).drop("text")
+
+
+#: The date that records bear, for the pages come without one.
+ARCHIVE_DATE = "2025-01-01T00:00:00Z"
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, digest and kind of the record of each page, read back from the WARC archive that all pages are written to."""
+    folder = new_work_dir(spark, "page-archive")
+    write_warc(spark, table(spark, data_dir, "pages"), folder, ARCHIVE_DATE)
+    page_id, refers_to = (F.col(name).cast("long").alias(name) for name in ("page_id", "refers_to"))
+    return read_warc(spark, folder, payloads=False).select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source in each language, how far the others' vocabularies are from its own, and its ten most typical terms."""
+    return source_divergence(spark, table(spark, data_dir, "documents").select("text", "lang", "source"))
