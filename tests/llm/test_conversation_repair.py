@@ -1,8 +1,10 @@
 import heapq
+import itertools
 import random
 import re
 from hashlib import sha256
 
+import pandas as pd
 import pytest
 
 from tessera.llm import conversation_repair as module
@@ -67,9 +69,8 @@ def made_up(n, longest):
     return chats
 
 
-@pytest.mark.parametrize("in_memory, batch_rows", [(1 << 24, 10_000), (10, 3)])
-def test_repairs_match_a_search_over_all_edits(spark, monkeypatch, in_memory, batch_rows):
-    monkeypatch.setattr(module, "IN_MEMORY", in_memory)
+@pytest.mark.parametrize("batch_rows", [10_000, 3])
+def test_repairs_match_a_search_over_all_edits(spark, batch_rows):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
     chats = made_up(400, 9)
     rows = [(conv_id, *row, "own", 1) for conv_id, chat in chats.items() for row in chat]
@@ -89,8 +90,22 @@ def test_repairs_match_a_search_over_all_edits(spark, monkeypatch, in_memory, ba
         assert repaired.get(conv_id, []) == list(mended)
 
 
-def test_a_long_conversation_is_mended_everywhere(spark, monkeypatch):
-    monkeypatch.setattr(module, "IN_MEMORY", 1000)
+def test_turns_and_steps_on_disk_give_the_same_repair(monkeypatch):
+    chat = [(i, True, role, text, fault) for i, ((_, role, text), fault) in enumerate(zip(made_up(1, 2000)[0], itertools.cycle(["", "", "truncated", "", "blank"])))]
+    columns = ["conv_id", "turn", "numbered", "role", "text", "fault"]
+    batches = [pd.DataFrame([(name, *row) for row in chat[k : k + 7]], columns=columns) for name in ("1", "2") for k in range(0, len(chat), 7)]
+
+    def repairs():
+        return [(name, found.turns._rolled, found.summary(found.repair())) for name, found in module.conversations(iter(batches))]
+
+    kept = repairs()
+    monkeypatch.setattr(module, "IN_MEMORY", 100)
+    spilled = repairs()
+    assert [rolled for _, rolled, _ in kept + spilled] == [False, False, True, True]
+    assert [(name, row) for name, _, row in kept] == [(name, row) for name, _, row in spilled]
+
+
+def test_a_long_conversation_is_mended_everywhere(spark):
     rows = [(1, i, "user" if i % 2 == 0 else "assistant", f"Made-up turn {i}.") for i in range(30_000) if i % 1000 != 501]
     (found,) = audit_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
     assert (found["gaps"], found["illegal"], found["cost"]) == (30, 30, 90)

@@ -1,6 +1,8 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import source_divergence as module
@@ -54,15 +56,35 @@ def docs():
     return rows
 
 
-@pytest.mark.parametrize("documents, sources, terms, held", [(10, 256, 4096, 300_000), (5, 2, 3, 20), (1, 3, 4096, 1)])
-def test_divergence_matches_plain_counting(spark, docs, monkeypatch, documents, sources, terms, held):
+@pytest.mark.parametrize("documents, sources, terms, text_bytes", [(10, 256, 4096, 1 << 24), (5, 2, 3, 20), (1, 3, 4096, 1)])
+def test_divergence_matches_plain_counting(spark, docs, monkeypatch, documents, sources, terms, text_bytes):
     monkeypatch.setattr(module, "SOURCES", sources)
     monkeypatch.setattr(module, "TERMS", terms)
-    monkeypatch.setattr(module, "HELD", held)
+    monkeypatch.setattr(module, "TEXT_BYTES", text_bytes)
     frame = spark.createDataFrame([(*row, "own", 0.5) for row in docs], FIELDS).repartition(3)
     assert rows_of(source_divergence(spark, frame, documents)) == expected(docs, documents)
 
 
+@pytest.mark.parametrize("rows", [1, 4, 1000])
+def test_sorted_streams_are_cut_between_items(monkeypatch, rows):
+    monkeypatch.setattr(module, "ROWS", rows)
+    items, expected = sorted("a a a b c c d d d d d d d e".split()), Counter()
+    batches = []
+    for doc, item in enumerate(items):
+        counts = np.array([(7, doc // 2, 1)], module.COUNT)
+        batches.append(module.packed(pa.array(["x"]), pa.array([item]), np.zeros(1, np.int64), counts))
+        expected[item] += 1
+    found = Counter()
+    for table in module.complete_items(iter(batches), 3):
+        part = module.merged(table, 3)
+        for item, counts in zip(part["item"].to_pylist(), part["counts"].to_pylist()):
+            assert item not in found
+            counts = np.frombuffer(counts, module.COUNT)
+            found[item] = counts["n"].sum()
+            assert (counts["doc"] == module.MANY).all() == (item == "d")
+    assert found == expected
+
+
 def test_no_documents(spark):
     assert source_divergence(spark, spark.createDataFrame([], FIELDS)).count() == 0
 
