@@ -123,7 +123,7 @@ class ALSRun:
         )
 
 
-def _complete_rounds(spark: SparkSession, work_dir: str, rounds: int) -> int:
+def complete_rounds(spark: SparkSession, work_dir: str, rounds: int) -> int:
     """The last round whose two tables were both written completely (0 if none)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -164,7 +164,7 @@ def als(
         .repartition(user_col)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    done = _complete_rounds(spark, work_dir, rounds)
+    done = complete_rounds(spark, work_dir, rounds)
     if done:
         items = spark.read.parquet(f"{work_dir}/round={done}/item")
     else:

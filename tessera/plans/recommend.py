@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import als as al
+from tessera.operators import als_blocks as ab
+from tessera.operators import evaluation as ev
 from tessera.operators import recommend as rec
+from tessera.operators.similar_predictions import predict_by_similarity
 from tessera.plans.ratings import CURRENT_CTE, load_current
-from tessera.session import new_work_dir, read_table
+from tessera.session import computed_once, new_work_dir, read_table
 
 RANK = 5
 REG = 1.0
@@ -31,12 +34,12 @@ def train(
     init: str = "hash",
     work_dir: str | None = None,
     current: DataFrame | None = None,
-) -> al.ALSRun:
+) -> al.ALSRun | ab.BlockRun:
     cur = current if current is not None else load_current(spark, data_dir)
-    step = al.equal_component_step if init == "constant" else al.half_step
-    return al.als(
-        cur, work_dir or new_work_dir(spark, "als"), RANK, REG, rounds, init, SEED, step=step
-    )
+    work_dir = work_dir or new_work_dir(spark, "als")
+    if init == "constant":
+        return al.als(cur, work_dir, RANK, REG, rounds, init, SEED, step=al.equal_component_step)
+    return ab.fit(cur, work_dir, [ab.Model(RANK, REG)], rounds, SEED)
 
 
 def als_factor_drift(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
@@ -171,6 +174,71 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def request_predictions_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested rating from the user's own ratings of movies that correlate with the requested one."""
+    requests = read_table(spark, data_dir, "rating_requests").dropDuplicates(["request_id"])
+    found = predict_by_similarity(load_current(spark, data_dir), requests.select("request_id", "user_id", "movie_id"))
+    return found.select("request_id", "user_id", "movie_id", "prediction", "used")
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """How often the first ``n`` recommendations have each user's latest movie, hidden while learning: factor model and plain popularity."""
+    marked = computed_once(ev.hide_latest(load_current(spark, data_dir)))
+    learned, hidden = marked.where("not hidden"), marked.where("hidden")
+    run = train(spark, data_dir, current=learned)
+    ranks = {"factors": ev.factor_ranks(learned, hidden, run.user_factors, run.item_factors), "popular": ev.popularity_ranks(learned, hidden)}
+    return ev.hit_rates(hidden, ranks, n)
+
+
+#: The models that are compared: short and long vectors, weakly to strongly held back.
+SEARCHED = tuple(ab.Model(rank, reg) for rank in (5, 10) for reg in (0.1, 1.0, 10.0))
+
+
+def als_parameter_search(spark: SparkSession, data_dir: str, models: tuple[ab.Model, ...] = SEARCHED, out_dir: str | None = None, rounds: int = ROUNDS) -> DataFrame:
+    """Error of each model on every user's latest rating, hidden while learning, and which one is chosen.
+
+    The chosen model is fitted to all ratings; its factors are written to ``out_dir``/user and ``out_dir``/item.
+    """
+    marked = computed_once(ev.hide_latest(load_current(spark, data_dir)))
+    run = ab.fit(marked.where("not hidden"), new_work_dir(spark, "als-search"), models, rounds, SEED)
+    errors = ev.model_errors(marked.where("hidden"), run.user_factors, run.item_factors, ab.model_slices(models)).collect()
+    errors = {row["model"]: row for row in errors}
+    best = min(errors, key=lambda k: (errors[k]["rmse"] is None, errors[k]["rmse"], models[k].rank, -models[k].reg)) if errors else None
+    out_dir = out_dir or new_work_dir(spark, "als-chosen")
+    final = ab.fit(marked, f"{out_dir}/rounds", [models[best]], rounds, SEED)
+    final.user_factors.write.parquet(f"{out_dir}/user")
+    final.item_factors.write.parquet(f"{out_dir}/item")
+    rows = [(m.rank, m.reg, errors[k]["scored"], errors[k]["rmse"], k == best) for k, m in enumerate(models)]
+    return spark.createDataFrame(rows, "rank int, lambda double, scored long, rmse double, chosen boolean")
+
+
+# ---------------------------------------------------------------------------
+# DuckDB SQL for the predictions from similar movies, over all pairs of movies.
+
+REQUEST_PREDICTIONS_BY_SIMILARITY_SQL = f"""
+WITH {CURRENT_CTE},
+users AS (SELECT count(DISTINCT user_id)::DOUBLE AS n FROM current),
+moments AS (
+  SELECT movie_id, sum(rating) AS sx, sum(rating * rating) AS sxx FROM current GROUP BY movie_id
+),
+products AS (
+  SELECT a.movie_id AS m, b.movie_id AS j, sum(a.rating * b.rating) AS sxy
+  FROM current a JOIN current b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+  GROUP BY ALL
+),
+scores AS (
+  SELECT p.m, p.j, (n * sxy - a.sx * b.sx) / (sqrt(n * a.sxx - a.sx * a.sx) * sqrt(n * b.sxx - b.sx * b.sx)) AS score
+  FROM products p JOIN moments a ON a.movie_id = p.m JOIN moments b ON b.movie_id = p.j, users
+  WHERE n * a.sxx > a.sx * a.sx AND n * b.sxx > b.sx * b.sx
+),
+requests AS (SELECT DISTINCT request_id, user_id, movie_id FROM rating_requests)
+SELECT r.request_id, r.user_id, r.movie_id,
+       sum(s.score * c.rating) / sum(s.score) AS prediction, count(s.score) AS used
+FROM requests r
+LEFT JOIN (current c JOIN scores s ON s.j = c.movie_id AND s.score > 0) ON c.user_id = r.user_id AND s.m = r.movie_id
+GROUP BY r.request_id, r.user_id, r.movie_id
+"""
+
 # ---------------------------------------------------------------------------
 # DuckDB SQL for the hashed start and the first user step's normal equations,
 # over the raw tables; restates the rules independently of the Spark plans.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.rows import keep_rows
 from tessera.functions.text import bigint_digits
+from tessera.session import setting
 
 TWEET_COLUMNS = ["tweet_id", "text", "created_at", "line_no"]
 
@@ -34,7 +35,8 @@ def parse_tweet_lines(lines: DataFrame) -> DataFrame:
     # The parser stops after the first value, so the line is read as the first element of a list
     # whose second and last one is known; then nothing else can stand on the line.
     mark = F.md5("line")
-    listed = lines.select("line_no", mark.alias("mark"), F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), mark, F.lit('"]'))).alias("list"))
+    with setting(lines.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):  # the last value of a repeated key counts
+        listed = lines.select("line_no", mark.alias("mark"), F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), mark, F.lit('"]'))).alias("list"))
     whole = (F.try_variant_get("list", "$[1]", "string") == F.col("mark")) & F.variant_get("list", "$[2]", "variant").isNull()
     parsed = listed.select("line_no", F.when(whole, F.variant_get("list", "$[0]", "variant")).alias("doc"))
     parts = parsed.select(

@@ -76,3 +76,9 @@ ALS_CASES = [
 def test_als_start_matches_sql(spark, data_root, query, sql):
     data_dir = f"{data_root}/sf0.01"
     assert_same(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_predictions_by_similarity_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(rcp.request_predictions_by_similarity(spark, data_dir), rcp.REQUEST_PREDICTIONS_BY_SIMILARITY_SQL, data_dir)

@@ -134,7 +134,7 @@ def test_point_validation(spark):
 
 
 def test_only_complete_json_values_are_read(spark):
-    # Made-up lines with something after the first value, or a repeated key.
+    # Made-up lines with something after the first value.
     good = '{"id": 5, "text": "a"}'
     lines = [good, good + " trailing", good + good, good + ", 1", "[] x", "[]", good + '], ["x"', '{"id": 6, "text": "a"', "", None]
     table = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
@@ -142,6 +142,15 @@ def test_only_complete_json_values_are_read(spark):
     assert found == {0: None, 5: "not_object"} | {i: "not_json" for i in (1, 2, 3, 4, 6, 7, 8, 9)}
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    # Made-up posts with keys that occur twice, one of them cut off.
+    lines = ['{"id": 1, "text": "a", "x": 1, "x": 2}', '{"id": 2, "text": "old", "text": "new"}', '{"id": 3, "text": "a", "user": {"id": 1, "id": 2}}', '{"id": 4, "id": 4, "text": "a"']
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string")
+    found = {r.line_no: (r.text, r.reason) for r in tl.parse_tweet_lines(table).collect()}
+    assert found == {0: ("a", None), 1: ("new", None), 2: ("a", None), 3: (None, "not_json")}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_membership_file_holds_the_returned_lines(spark, tmp_path):
     from tessera.sources import membership_file as mf
 
