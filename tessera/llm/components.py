@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored
+from tessera.llm.common import discard, stored
 
 
 def local_components(n: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -32,7 +32,7 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).where("node <> to").distinct()
-    before = None
+    before, last = None, None
     while True:
         both = links.union(links.select("to", "node"))
         least = both.groupBy("node").agg(F.min("to").alias("low")).select("node", F.least("node", "low").alias("low"))
@@ -40,6 +40,9 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         least = large.groupBy("node").agg(F.min("to").alias("low"))
         small = large.join(least, "node").where("to <> low").select(F.col("to").alias("node"), F.col("low").alias("to"))
         links = stored(small.union(least).distinct(), spark, "components")
+        if last is not None:
+            discard(last)
+        last = links
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "to"))).first()
         if state == before:
             return links.select("node", F.col("to").alias("component")).union(links.select("to", "to").distinct())

@@ -19,7 +19,7 @@ part, but give no component its id.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import blocks, rows_near, stored
+from tessera.llm.common import blocks, discard, rows_near, stored
 from tessera.llm.components import connected_components, local_components
 from tessera.llm.shingles import shingle_sets
 
@@ -144,32 +144,78 @@ def prefixes(docs: DataFrame, spread: Broadcast, words: int, percent: int) -> Da
     return docs.mapInArrow(first, schema)
 
 
-def whole_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
-    """Columns set_key and shingles of every set in ``pairs``; mostly the text of one document of each is read into a set again.
+def sets_in(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, column: str, kind: pa.DataType, form: Callable[[np.ndarray], object]) -> DataFrame:
+    """Columns set_key and ``column`` (the shingles in some ``form``) of every set in ``pairs``; mostly the text of one document of each is read into a set again.
 
-    Half of each hash is enough here: two sets are only compared with each other, where a chance
-    match of two different shingles is as good as impossible.  A few other sets and repeats may be
-    among the rows, which pairs never ask for or which pair alike.
+    A few other sets and repeats may be among the rows, which pairs never ask for or which pair alike.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
-                rows = [(set_key(s), (s >> np.uint64(32)).astype(np.uint32).view(np.int32)) for s in shingle_sets(part.column("text").to_pylist(), words)]
-                keys, found = zip(*rows)
-                yield pa.RecordBatch.from_pydict({"set_key": pa.array(keys, pa.int64()), "shingles": pa.array(found, pa.list_(pa.int32()))})
+                keys, found = zip(*((set_key(s), form(s)) for s in shingle_sets(part.column("text").to_pylist(), words)))
+                yield pa.RecordBatch.from_pydict({"set_key": pa.array(keys, pa.int64()), column: pa.array(found, kind)})
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
     ids = sets.join(wanted, "set_key", "left_semi").select("row_hash")
-    return rows_near(docs.select("row_hash", "text"), ids, "row_hash").select("text").mapInArrow(read, "set_key long, shingles array<int>")
+    spelled = {pa.binary(): "binary", pa.list_(pa.int32()): "array<int>"}[kind]
+    return rows_near(docs.select("row_hash", "text"), ids, "row_hash").select("text").mapInArrow(read, f"set_key long, {column} {spelled}")
+
+
+def whole_sets(docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """Columns set_key and shingles of every set in ``pairs``.
+
+    Half of each hash is enough here: two sets are only compared with each other, where a chance
+    match of two different shingles is as good as impossible.
+    """
+    return sets_in(docs, sets, pairs, words, "shingles", pa.list_(pa.int32()), lambda s: (s >> np.uint64(32)).astype(np.uint32).view(np.int32))
 
 
-def verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough."""
-    whole = stored(whole_sets(docs, sets, pairs, words), spark, "candidate-sets")
+def outline(shingles: np.ndarray) -> bytes:
+    """A bit map with two to four bits for each shingle, of which the shingle's last bits say which it sets."""
+    bits = np.zeros(max(64, 1 << (2 * len(shingles)).bit_length()), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def most_common(n: int, a: bytes, m: int, b: bytes) -> int:
+    """The most shingles that sets of ``n`` and ``m`` with these outlines can share.
+
+    Each bit that only one outline has stands for at least one shingle that only this set has.
+    """
+    x, y = (np.frombuffer(bits, np.uint64) for bits in (a, b))
+    while len(x) != len(y):  # the longer map is folded, as if it had been made shorter
+        x, y = (v if len(v) <= len(w) else v[: len(v) // 2] | v[len(v) // 2 :] for v, w in ((x, y), (y, x)))
+    return min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+
+
+def hopeful(outlined: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sizes and outlines leave it open whether they are similar enough."""
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, a, m, b = (batch.column(name).to_pylist() for name in ("a_size", "a_bits", "b_size", "b_bits"))
+            kept = [(100 + percent) * most_common(*pair) >= percent * (pair[0] + pair[2]) for pair in zip(n, a, m, b)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    return outlined.mapInArrow(judge, "a long, b long")
+
+
+def verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int, step: str) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough; whole sets move only where their outlines leave it open."""
+    outlines = stored(sets_in(docs, sets, pairs, words, "bits", pa.binary(), outline), spark, "set-outlines")
+    outlined = pairs.select("a", "b")
+    for side in "ab":
+        sized = sets.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"{side}_size"))
+        outlined = outlined.join(outlines.select(F.col("set_key").alias(side), F.col("bits").alias(f"{side}_bits")), side).join(sized, side)
+    near = stored(hopeful(outlined, percent).distinct(), spark, "hopeful-pairs")
+    whole = stored(whole_sets(docs, sets, near, words), spark, "candidate-sets")
     left, right = (whole.select(F.col("set_key").alias(side), F.col("shingles").alias(f"{side}_set")) for side in "ab")
     both = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
+    found = near.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select("a", "b")
+    found = stored(found, spark, step)
+    discard(outlines, near, whole)
+    return found
 
 
 def common_shingles(a: list[np.ndarray], b: list[np.ndarray], width: int = 4096) -> np.ndarray:
@@ -222,7 +268,8 @@ def fitting(a: str, b: str, percent: int) -> Column:
 
 
 def group_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id (the smallest id reachable over links, or its own) and set_key.
+    """One row per document: doc_id, n_shingles, component_id (the smallest id reachable over links, or its own),
+    component (a number that no other component has; null without words) and row_hash (of id and text).
 
     Documents link whose sets of ``words``-word shingles have at least ``percent`` hundredths in common.
     """
@@ -242,7 +289,8 @@ def group_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     led = led.where(fitting("a", "b", percent)).groupBy(F.col("a.head").alias("a"), F.col("b.head").alias("b")).count()
     best = led.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     inner = members.where("head <> set_key").select(F.col("set_key").alias("a"), F.col("head").alias("b"))
-    links = stored(verified(spark, docs, sets, stored(best.union(inner), spark, "first-pairs"), words, percent), spark, "first-links")
+    first_pairs = stored(best.union(inner), spark, "first-pairs")
+    links = verified(spark, docs, sets, first_pairs, words, percent, "first-links")
     settled = connected_components(spark, links)
 
     # Second round: all pairs of groups that share a shingle across components, with all their members.
@@ -257,7 +305,8 @@ def group_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     few = few.select(F.col("a.head").alias("a_head"), F.col("b.head").alias("b_head")).distinct()
     left, right = (placed.select(F.col("head").alias(f"{side}_head"), F.col("set_key").alias(side), F.col("component").alias(f"{side}_part")) for side in "ab")
     pairs = few.join(left, "a_head").join(right, "b_head").where("a_part <> b_part").select("a", "b")
-    more = stored(verified(spark, docs, sets, stored(pairs, spark, "second-pairs"), words, percent), spark, "second-links")
+    second_pairs = stored(pairs, spark, "second-pairs")
+    more = verified(spark, docs, sets, second_pairs, words, percent, "second-links")
 
     # Crowds: groups that meet at a crowded shingle, and groups whose own members are apart.
     crowded = met.where(F.col("n") > CROWD).select(F.col("a.head").alias("head"), "first")
@@ -267,8 +316,9 @@ def group_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     in_crowds = stored(placed.join(crowds, "head").select("crowd", "set_key"), spark, "crowds")
     whole = whole_sets(docs, sets, in_crowds.select(F.col("set_key").alias("a"), F.col("set_key").alias("b")), words)
     more = more.union(stored(crowd_links(in_crowds, whole, percent), spark, "crowd-links"))
+    discard(sets, entries, first_pairs, placed, met, second_pairs, in_crowds)
     components = connected_components(spark, links.union(more))
 
-    reached = rows.join(components, F.col("set_key") == F.col("node"), "left").select("doc_id", "n_shingles", "set_key", F.coalesce("component", "set_key").alias("component"))
+    reached = rows.join(components, F.col("set_key") == F.col("node"), "left").select("doc_id", "row_hash", "n_shingles", F.coalesce("component", "set_key").alias("component"))
     smallest = reached.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    return reached.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "set_key")
+    return reached.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"), "component", "row_hash")
