@@ -39,13 +39,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id.
+    """One row of each group of near duplicates: the one with the smallest id.
 
-    Documents without an id stay, and so do repeated rows of the one that is kept.
+    Rows are told apart by id and text, so different texts with one id don't go together, and
+    rows without an id go if a near duplicate stays.  Of equal rows one stays.  Documents
+    without words have no duplicates.
     """
-    groups = group_documents(spark, docs)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    groups = group_documents(spark, docs).where("component is not null")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_hash"))["row_hash"].alias("chosen")
+    rows = groups.join(groups.groupBy("component").agg(first), "component").groupBy("row_hash").agg(F.first("chosen").alias("chosen"), F.count("*").alias("n"))
+    rows = stored(rows.where("n > 1 or row_hash <> chosen"), spark, "repeated-documents")
+    marked = docs.withColumn("row_hash", F.xxhash64("doc_id", "text"))
+    repeated = marked.join(rows.where("row_hash = chosen").select("row_hash"), "row_hash", "left_semi").dropDuplicates(["row_hash"])
+    return marked.join(rows.select("row_hash"), "row_hash", "left_anti").unionByName(repeated).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
