@@ -281,7 +281,11 @@ def group_documents(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     grouped = sets.groupBy("prefix_key", "n_shingles").agg(F.min("set_key").alias("head"))
     members = sets.select("set_key", "prefix_key", "n_shingles").join(grouped, ["prefix_key", "n_shingles"]).select("head", "set_key")
     heads = sets.join(grouped.select(F.col("head").alias("set_key")), "set_key", "left_semi")
-    entries = stored(heads.select(F.col("set_key").alias("head"), "n_shingles", F.inline(F.arrays_zip(F.col("tokens").alias("token"), F.col("places").alias("place")))), spark, "prefix-entries")
+    alone = stored(heads.select(F.col("set_key").alias("head"), "n_shingles", F.inline(F.arrays_zip(F.col("tokens").alias("token"), F.col("places").alias("place")))), spark, "prefix-entries")
+    # The bit map lets pass more shingles of one group alone the more there are; these go before anything else moves.
+    shared = alone.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    entries = stored(alone.join(shared, "token", "left_semi"), spark, "shared-entries")
+    discard(alone)
 
     # First round: each group with the group that leads most of its shingles, and each member with its head.
     leaders = entries.groupBy("token").agg(F.min(F.struct("head", "n_shingles", "place")).alias("b"), F.count("*").alias("n")).where("n > 1")
