@@ -1,4 +1,4 @@
-"""tessera: clustering, similarity and recommendation jobs as Spark DataFrame plans.
+"""tessera: grouping, similarity and recommendation jobs as Spark DataFrame plans.
 
 The package turns raw rating, catalogue, post and point exports into typed tables,
 then runs k-means over points and rating vectors, Jaccard k-medoids over short

@@ -1,4 +1,4 @@
-"""Point clustering jobs: validate, seed, assign, iterate, report and write.
+"""Point grouping jobs: validate, seed, assign, iterate, report and write.
 
 Every function takes ``(spark, data_dir)`` with ``data_dir`` holding the Parquet
 table ``points``.

@@ -1,4 +1,4 @@
-"""Validate the 2-D points before clustering.
+"""Validate the 2-D points before grouping.
 
 A row is usable when both coordinates are present and finite.  Exact repeats
 of a row count once; a point id whose usable rows disagree on coordinates is
