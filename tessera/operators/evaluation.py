@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import global_row_number
-from tessera.operators.recommend import SCORES, factor_blocks
+from tessera.operators.recommend import SCORES, factor_blocks, scores_of
 
 
 def hide_latest(current: DataFrame) -> DataFrame:
@@ -27,14 +27,6 @@ def hide_latest(current: DataFrame) -> DataFrame:
     return current.withColumn("hidden", (F.row_number().over(latest_first) == 1) & several)
 
 
-def scores_of(users: np.ndarray, movies: np.ndarray) -> np.ndarray:
-    """Dot products of all rows of both, added up in the same order for each, so equal factors tie exactly."""
-    total = np.zeros((len(users), len(movies)))
-    for x, y in zip(users.T, movies.T):
-        total += x[:, None] * y
-    return total
-
-
 def better_movies(block):
     """mapInPandas function: how many movies of a broadcast block rank before each user's hidden one."""
 

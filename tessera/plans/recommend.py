@@ -148,13 +148,17 @@ def als_training_objective(spark: SparkSession, data_dir: str) -> DataFrame:
 HOLDOUT_CUT = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
+def before_cut(current: DataFrame) -> DataFrame:
+    """``current`` with ``early``: rated before the cut or at no known time."""
+    cut = F.timestamp_seconds(F.lit(int(HOLDOUT_CUT.timestamp())))
+    return current.withColumn("early", F.col("rated_at").isNull() | (F.col("rated_at") < cut))
+
+
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ratings before the cut (or untimed), score the later ones."""
     cur = load_current(spark, data_dir)
-    cut = F.timestamp_seconds(F.lit(int(HOLDOUT_CUT.timestamp())))
-    is_train = F.col("rated_at").isNull() | (F.col("rated_at") < cut)
-    train_set = cur.where(is_train)
-    test_set = cur.where(~is_train)
+    marked = before_cut(cur)
+    train_set, test_set = marked.where("early"), marked.where("not early")
     run = train(spark, data_dir, current=train_set)
     mean = train_set.select(F.avg("rating")).scalar()
     scored = al.predict(
@@ -174,6 +178,26 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def new_user_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best movies for each user who came after the cut, from the movie factors learned before it.
+
+    One least-squares solution per new user replaces learning anew; the movie factors stay as they are.
+    """
+    marked = computed_once(before_cut(load_current(spark, data_dir)))
+    learned = marked.where("early")
+    run = train(spark, data_dir, current=learned)
+    return recommend_to_new(marked.join(learned.select("user_id").distinct(), "user_id", "left_anti"), run.item_factors, n)
+
+
+def recommend_to_new(ratings: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
+    """user_id, rank, movie_id, prediction for the users of ``ratings``, none of whom the ``items`` factors were learned from.
+
+    A user none of whose movies has factors gets no rows.
+    """
+    users = al.half_step(ratings, items, "user_id", "movie_id", RANK, REG)
+    return rec.top_n(ratings, users, items, n)
+
+
 def request_predictions_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested rating from the user's own ratings of movies that correlate with the requested one."""
     requests = read_table(spark, data_dir, "rating_requests").dropDuplicates(["request_id"])

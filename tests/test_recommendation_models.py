@@ -7,8 +7,9 @@ import pytest
 
 from tessera.operators import als, als_blocks
 from tessera.operators import evaluation as ev
+from tessera.operators import recommend as recommender
 from tessera.operators.similar_predictions import predict_by_similarity
-from tessera.plans import recommend
+from tessera.plans import purchases, recommend
 
 FIELDS = "user_id long, movie_id long, rating double, rated_at timestamp"
 
@@ -135,3 +136,71 @@ def test_predictions_follow_positive_correlations(spark, ratings):
         used = [(s, r) for s, r in used if r > 0 and s > 0]
         wanted = sum(s * r for s, r in used) / sum(s for s, _ in used) if used else None
         assert found[request] == (None if wanted is None else pytest.approx(wanted), len(used))
+
+
+def test_counted_actions_equal_the_dense_solution(spark, tmp_path, start):
+    """The loss runs over all pairs, so each vector solves a weighted regression on every vector of the other side."""
+    pick = np.random.default_rng(5)
+    counts = np.where(pick.random((30, 20)) < 0.2, pick.integers(1, 4, (30, 20)), 0)
+    counts[:, 7], counts[counts.sum(axis=1) == 0, 3] = 1, 2
+    rows = [(u, m, float(n)) for (u, m), n in np.ndenumerate(counts) if n]
+    weights, wanted = 1 + 40.0 * counts, (counts > 0).astype(float)
+    bought = sorted({m for _, m, _ in rows})
+    weights, wanted = weights[:, bought], wanted[:, bought]
+    movies = np.array([start[m][:5] for m in bought])
+
+    def solved(w, b, y):
+        return np.array([np.linalg.solve((y.T * row) @ y + np.eye(5), (y.T * row) @ target) for row, target in zip(w, b)])
+
+    for _ in range(3):
+        users = solved(weights, wanted, movies)
+        movies = solved(weights.T, wanted.T, users)
+    models = [als_blocks.Model(3, 1.0), als_blocks.Model(confidence=40.0)]
+    run = als_blocks.fit(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), str(tmp_path / "counts"), models, rounds=3, block_ratings=20)
+    for found, expected in zip(run.of_model(1), (dict(enumerate(users)), dict(zip(bought, movies)))):
+        found = {row["id"]: row["factors"] for row in found.collect()}
+        assert found.keys() == expected.keys()
+        assert all(found[i] == pytest.approx(expected[i], abs=1e-8) for i in expected)
+
+
+@pytest.mark.parametrize("stretch", [1, 4, 1000])
+def test_length_bounds_keep_the_best_movies(stretch):
+    """Short stretches, equal factors, zero vectors and users who rated all or unknown movies."""
+    pick = np.random.default_rng(2)
+    ids = np.sort(pick.choice(500, 60, replace=False))
+    factors = pick.normal(size=(60, 5)) * pick.integers(0, 4, (60, 1))
+    factors[10:20] = factors[5]
+    users = np.concatenate([pick.normal(size=(25, 5)), np.zeros((1, 5))])
+    rated = [pick.choice(ids, k, replace=False) for k in pick.integers(0, 20, 24)] + [ids, np.array([-1, 999])]
+    row, movie, score = recommender.best_movies(users, rated, ids, factors, 7, stretch)
+    scores = recommender.scores_of(users, factors)
+    for k in range(len(users)):
+        left = sorted((-s, m) for s, m in zip(scores[k], ids) if m not in rated[k])[:7]
+        assert list(zip(-score[row == k], movie[row == k])) == left
+
+
+def test_new_users_are_placed_by_their_own_ratings(spark):
+    """A user whose only movie has no factors gets no rows."""
+    pick = np.random.default_rng(8)
+    factors = {m: pick.normal(size=5) for m in range(15)}
+    ratings = {1: {2: 4.0, 5: 1.0}, 2: {0: 3.0, 77: 5.0}, 3: {77: 2.0}}
+    rows = [(u, m, r) for u, own in ratings.items() for m, r in own.items()]
+    items = spark.createDataFrame([(m, v.tolist()) for m, v in factors.items()], "id long, factors array<double>")
+    found = recommend.recommend_to_new(spark.createDataFrame(rows, "user_id long, movie_id long, rating double"), items, 4).collect()
+    assert {row["user_id"] for row in found} == {1, 2}
+    for user in (1, 2):
+        known = {m: r for m, r in ratings[user].items() if m in factors}
+        y = np.array([factors[m] for m in known])
+        x = np.linalg.solve(y.T @ y + np.eye(5), y.T @ np.array(list(known.values())))
+        wanted = sorted((-float(x @ v), m) for m, v in factors.items() if m not in known)[:4]
+        own = sorted((row["rank"], row["movie_id"], row["prediction"]) for row in found if row["user_id"] == user)
+        assert [m for _, m, _ in own] == [m for _, m in wanted]
+        assert [p for _, _, p in own] == pytest.approx([-s for s, _ in wanted])
+
+
+def test_parts_count_once_per_order(spark):
+    """Repeated lines, missing keys and orders that don't exist."""
+    orders = spark.createDataFrame([(1, 10), (2, 10), (3, None), (4, 11)], "o_orderkey long, o_custkey long")
+    lines = [(1, 5), (1, 5), (2, 5), (2, 6), (3, 5), (4, None), (9, 5), (None, 5)]
+    found = purchases.bought_parts(orders, spark.createDataFrame(lines, "l_orderkey long, l_partkey long"))
+    assert sorted(map(tuple, found.collect())) == [(10, 5, 2), (10, 6, 1)]
