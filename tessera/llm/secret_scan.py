@@ -7,7 +7,8 @@ that enters and removing the one that leaves.  One window at the limit marks the
 whole run, since the rest of a key is as secret.  Each character class has its own
 limit, since random hexadecimal text can't reach the entropy of random base-64
 text.  Strings that look random but are public (UUIDs, digests with a label,
-placeholders) are suppressed by an allow list.
+placeholders) are suppressed by an allow list, as are web addresses, file paths
+and identifiers, whose parts are words, numbers or short codes.
 
 Null texts count as empty, and an empty text has no spans.
 """
@@ -38,6 +39,11 @@ ALLOWED = re.compile(
     r"|[0-9=_+/-]+"  # numbers and rulers
     r"|(?i:.*(example|placeholder|changeme|abcdefghij|0123456789|xxxxxx).*)"
 )
+#: What parts the words of addresses, paths and identifiers, and how such words and numbers look.
+PARTED = re.compile(r"[/_=+-]")
+READABLE = re.compile(r"(?:[A-Z]?[a-z]*(?:[A-Z][a-z]+)*|[A-Z]+)\d{0,4}|\d+(?:[a-z]{1,3}\d*)?")
+#: From its first to its last part that isn't readable, a key has at least so many characters.
+LEAST_KEY = 12
 #: What stands before a published digest.
 DIGEST_LABEL = re.compile(r"(?i:md5|sha-?\d+|checksum|digest|commit)[-:= ]{1,2}$")
 _WEIGHT = [0.0, *(c * log2(c) for c in range(1, WINDOW + 1))]
@@ -76,6 +82,16 @@ def entropy_spans(value: str, limit: float) -> list[tuple[int, int]]:
     return spans
 
 
+def readable(value: str) -> bool:
+    """Whether a candidate consists of words and numbers, but for a code too short for a key."""
+    first, last, at = len(value), 0, 0
+    for part in PARTED.split(value):
+        if not READABLE.fullmatch(part):
+            first, last = min(first, at), at + len(part)
+        at += len(part) + 1
+    return last - first < LEAST_KEY
+
+
 def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
     """Spans (start, end, index into KINDS) of one text, in order of start and kind."""
     text = text or ""
@@ -88,7 +104,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
             continue
         if ALLOWED.fullmatch(value) or DIGEST_LABEL.search(text, max(0, at - 12), at):
             continue
-        if entropy_spans(value, LIMITS[kind]):
+        if entropy_spans(value, LIMITS[kind]) and not readable(value):
             found.append((*m.span(), 3))
     return sorted(found, key=lambda s: (s[0], s[2]))
 
