@@ -17,7 +17,9 @@ from tessera.operators import als as al
 from tessera.operators import als_blocks as ab
 from tessera.operators import evaluation as ev
 from tessera.operators import recommend as rec
+from tessera.operators.dense_kmeans import settled_kmeans
 from tessera.operators.similar_predictions import predict_by_similarity
+from tessera.operators.spread_start import spread_centres
 from tessera.plans.ratings import CURRENT_CTE, load_current
 from tessera.session import computed_once, new_work_dir, read_table
 
@@ -198,6 +200,17 @@ def recommend_to_new(ratings: DataFrame, items: DataFrame, n: int = 10) -> DataF
     return rec.top_n(ratings, users, items, n)
 
 
+def user_taste_groups(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """Every user's group of similar taste: k-means over the user factors, from centres spread over all users.
+
+    Factors are rounded to six decimals, so that the last digits of their sums don't sway the groups.
+    """
+    factors = train(spark, data_dir).user_factors
+    rounded = F.transform("factors", lambda x: F.round(x, 6)).alias("embedding")
+    users = computed_once(factors.select(F.col("id").alias("vec_id"), rounded))
+    return settled_kmeans(users, spread_centres(users, k)).withColumnRenamed("vec_id", "user_id")
+
+
 def request_predictions_by_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every requested rating from the user's own ratings of movies that correlate with the requested one."""
     requests = read_table(spark, data_dir, "rating_requests").dropDuplicates(["request_id"])
