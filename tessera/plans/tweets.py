@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tessera.operators import jaccard as jc
 from tessera.operators import simjoin as sj
 from tessera.operators.kmedoids import kmedoids
-from tessera.session import new_work_dir, read_table
+from tessera.operators.medoid_exchange import exchange_medoids
+from tessera.operators.stories import stories
+from tessera.session import computed_once, new_work_dir, read_table
 from tessera.sources import membership_file as mf
 from tessera.sources import tweet_lines as tl
 from tessera.sources.files import read_seed_file
@@ -242,6 +244,29 @@ def tweet_cluster_terms(spark: SparkSession, data_dir: str, n: int = 10) -> Data
     )
 
 
+def tweet_kmedoids_converged(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = K) -> DataFrame:
+    """Cluster, medoid and distance of every post, once no exchange of a medoid helps noticeably.
+
+    Writes the membership file (``membership``) and the fit (``fit``: exchanges, cost before and
+    after, squared error) to ``out_dir``, or to a new work folder.
+    """
+    out_dir = out_dir or new_work_dir(spark, "exchanged-medoids")
+    sets = load_sets(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    run = exchange_medoids(sets, jc.collect_medoids(jc.seed_medoids(sets, k), k))
+    sets.unpersist()
+    assigned = computed_once(run.assignment())
+    lines = mf.tweet_membership_lines(mf.membership(assigned, "tweet_id"))
+    mf.write_membership_file(lines, f"{out_dir}/membership")
+    fit = jc.objective(assigned).select(F.lit(run.swaps).alias("swaps"), F.lit(run.seed_cost).alias("seed_cost"), "cost", "sse")
+    fit.write.mode("overwrite").parquet(f"{out_dir}/fit")
+    return assigned
+
+
+def tweet_stories(spark: SparkSession, data_dir: str, limit: float = 0.5) -> DataFrame:
+    """The story of every post: the most similar earlier opener within ``limit``, or the post itself."""
+    return stories(load_sets(spark, data_dir), limit)
+
+
 def tweet_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of two or more posts with identical token sets."""
     sets = load_sets(spark, data_dir)
