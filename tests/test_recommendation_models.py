@@ -179,6 +179,26 @@ def test_length_bounds_keep_the_best_movies(stretch):
         assert list(zip(-score[row == k], movie[row == k])) == left
 
 
+def test_better_movies_are_counted_without_scoring_all(monkeypatch):
+    """Ties, rated movies and a zero vector; with ``enough``, counts below it stay exact and few movies are scored."""
+    pick = np.random.default_rng(4)
+    ids, scored = np.arange(3, 3003), []
+    factors = pick.normal(size=(3000, 5)) * pick.random((3000, 1)) ** 4
+    factors[20:40] = factors[7]
+    users = np.concatenate([pick.normal(size=(30, 5)), np.zeros((1, 5))])
+    at = np.concatenate([np.argmax(users[:10] @ factors.T, axis=1), pick.integers(0, 3000, 20), [25]])
+    rated = [np.setdiff1d(pick.choice(ids, 40), ids[k]) for k in at]
+    scores = recommender.scores_of(users, factors)
+    own = scores[np.arange(31), at]
+    before = (scores > own[:, None]) | ((scores == own[:, None]) & (ids < ids[at][:, None]))
+    expected = np.array([sum(b and i not in seen for b, i in zip(row, ids)) for row, seen in zip(before, map(set, rated))])
+    assert (ev.count_better(users, own, ids[at], rated, ids, factors, stretch=50) == expected).all()
+    monkeypatch.setattr(recommender, "scores_of", lambda x, y: scored.append(len(x) * len(y)) or sum(a[:, None] * b for a, b in zip(x.T, y.T)))
+    found = ev.count_better(users, own, ids[at], rated, ids, factors, 10, 50)
+    assert (np.minimum(found, 10) == np.minimum(expected, 10)).all()
+    assert sum(scored) < users.shape[0] * len(ids) / 3
+
+
 def test_new_users_are_placed_by_their_own_ratings(spark):
     """A user whose only movie has no factors gets no rows."""
     pick = np.random.default_rng(8)
