@@ -3,6 +3,7 @@
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.operators import als, als_blocks
@@ -179,6 +180,25 @@ def test_length_bounds_keep_the_best_movies(stretch):
         assert list(zip(-score[row == k], movie[row == k])) == left
 
 
+def test_shares_of_equations_take_the_shorter_form():
+    """Keys with one to sixty ratings, for one model and for several."""
+    pick = np.random.default_rng(7)
+    counts = np.array([1, 2, 60, 3, 1, 4, 5, 6, 9, 1])
+    starts, ratings = np.cumsum(counts) - counts, pick.integers(1, 6, counts.sum()).astype(float)
+    for models in ([als_blocks.Model()], [als_blocks.Model(10, 0.1), als_blocks.Model(5, confidence=40.0)]):
+        vectors = pick.normal(size=(len(ratings), sum(m.rank for m in models)))
+        sums = als_blocks.equations(starts, ratings, vectors, models)
+        shares = als_blocks.packed(starts, ratings, vectors, models)
+        assert als_blocks.unpacked(pa.chunked_array([shares]), models) == pytest.approx(sums, rel=1e-12)
+        assert shares.value_lengths().to_pylist() == [min(k * (1 + vectors.shape[1]), sums.shape[1]) for k in counts]
+
+
+def test_spent_shares_are_deleted(spark, ratings, tmp_path):
+    run = als_blocks.fit(spark.createDataFrame(ratings, FIELDS), str(tmp_path / "run"), rounds=2)
+    assert not list(tmp_path.glob("run/round=*/user/side=movie"))
+    assert all(table.count() for r in (1, 2) for table in run.round_factors(spark, r))
+
+
 def test_better_movies_are_counted_without_scoring_all(monkeypatch):
     """Ties, rated movies and a zero vector; with ``enough``, counts below it stay exact and few movies are scored."""
     pick = np.random.default_rng(4)
