@@ -161,6 +161,40 @@ def test_near_duplicate_pairs_match_brute_force(spark):
     assert len(approx) >= 0.9 * len(want)
 
 
+def loosely_related_sets(n=400):
+    """Made-up sets that share common tokens, with one near copy at the end."""
+    rnd = random.Random(8)
+    rows = [(i, sorted({f"common{rnd.randrange(12)}" for _ in range(9)} | {f"topic{rnd.randrange(60)}" for _ in range(6)})) for i in range(n)]
+    return rows + [(n, sorted(rows[0][1][1:]))]
+
+
+def compared_pairs(monkeypatch, spark, search):
+    """The pairs that ``search`` finds, and how many it compares token by token."""
+    counts, verify = [], sj.verify
+    monkeypatch.setattr(sj, "verify", lambda pairs, sets: counts.append(pairs.count()) or verify(pairs, sets))
+    rows = loosely_related_sets()
+    found = {(r.low_id, r.high_id) for r in search(spark.createDataFrame(rows, "tweet_id long, tokens array<string>"), 0.3).collect()}
+    assert found == {(a, b) for (a, x), (b, y) in itertools.combinations(rows, 2) if jac(x, y) <= 0.3}
+    return len(found), sum(counts)
+
+
+def test_near_duplicate_search_compares_few_pairs(monkeypatch, spark):
+    found, compared = compared_pairs(monkeypatch, spark, sj.near_duplicate_pairs)
+    assert 0 < found <= compared < found + 400
+
+
+@pytest.mark.parametrize("max_distance", [0.1, 0.3, 0.5, 0.8])
+def test_similar_sets_of_any_length_share_a_key(spark, max_distance):
+    rnd = random.Random(4)
+    rows = []
+    for size in [1, 2, 2, 3, 4, 6, 9, 14, 30, 50, 62, 70, 100]:
+        tokens = [f"{size}-{i}" for i in range(size)]
+        rows += [tokens[rnd.randrange(1 + size // 4) :] + [f"new{rnd.randrange(9)}"] * rnd.randrange(2) for _ in range(5)]
+    rows = list(enumerate(sorted(set(map(tuple, rows)))))
+    got = {(r.low, r.high) for r in sj.similar_pairs(spark.createDataFrame(rows, "id long, tokens array<string>"), max_distance).collect()}
+    assert got == {(a, b) for (a, x), (b, y) in itertools.combinations(rows, 2) if jac(x, y) <= max_distance}
+
+
 def test_closest_pairs_match_brute_force(spark):
     rows = random_sets(seed=11, n=40)
     rnd = random.Random(5)
