@@ -195,6 +195,11 @@ def test_similar_sets_of_any_length_share_a_key(spark, max_distance):
     assert got == {(a, b) for (a, x), (b, y) in itertools.combinations(rows, 2) if jac(x, y) <= max_distance}
 
 
+def test_approximate_search_compares_few_pairs(monkeypatch, spark):
+    found, compared = compared_pairs(monkeypatch, spark, sj.approx_near_duplicate_pairs)
+    assert 0 < found <= compared < found + 400
+
+
 def test_closest_pairs_match_brute_force(spark):
     rows = random_sets(seed=11, n=40)
     rnd = random.Random(5)
