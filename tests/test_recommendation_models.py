@@ -244,3 +244,28 @@ def test_parts_count_once_per_order(spark):
     lines = [(1, 5), (1, 5), (2, 5), (2, 6), (3, 5), (4, None), (9, 5), (None, 5)]
     found = purchases.bought_parts(orders, spark.createDataFrame(lines, "l_orderkey long, l_partkey long"))
     assert sorted(map(tuple, found.collect())) == [(10, 5, 2), (10, 6, 1)]
+
+
+def test_rough_scores_lose_no_movie():
+    """Vectors of very different lengths, equal ones among them, zeros and users who rated most of the longest."""
+    pick = np.random.default_rng(11)
+    ids, users = np.arange(1, 901) * 3, pick.normal(size=(60, 5)) * 10.0 ** pick.integers(-12, 12, 60)[:, None]
+    factors = pick.normal(size=(900, 5)) * 10.0 ** pick.uniform(-0.2, 0.2, 900)[:, None]
+    factors[pick.integers(0, 900, 300)] = factors[pick.integers(0, 900, 300)]
+    factors[:5] = users[:3] = 0.0
+    longest = ids[np.argsort(-(factors**2).sum(axis=1))]
+    rated = [longest[: pick.integers(0, 60)] if k % 2 else pick.choice(ids, 5, replace=False) for k in range(60)]
+    exact = recommender.scores_of(users, factors)
+    row, movie, score = recommender.best_movies(users, rated, ids, factors, 10, stretch=20)
+    for k in range(60):
+        left = [(-exact[k, i], ids[i]) for i in range(900) if ids[i] not in set(rated[k])]
+        assert list(zip(-score[row == k], movie[row == k])) == sorted(left)[:10]
+
+
+def test_few_exact_scores_are_needed(monkeypatch):
+    pick = np.random.default_rng(12)
+    users, factors = np.abs(pick.normal(size=(200, 5))), np.abs(pick.normal(size=(5_000, 5)))
+    scored, exact = [], recommender.scores_of
+    monkeypatch.setattr(recommender, "scores_of", lambda u, m: scored.append(len(u) * len(m)) or exact(u, m))
+    recommender.best_movies(users, [np.empty(0, np.int64)] * 200, np.arange(5_000), factors, 10, stretch=100)
+    assert sum(scored) <= 200 * 100
