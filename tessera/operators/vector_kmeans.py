@@ -12,6 +12,7 @@ literals, does not scale, so nothing dense is ever built:
   k dot products of a movie land in one row without any cross join);
 * a movie sharing no user with a centre has ``x.c = 0``, supplied by a left join.
 
+The ratings are dealt by user once, so they stay where they are when they meet the centres.
 The centre tables are checkpointed each round to cut the lineage.  Only k
 scalars per round (sizes and |c|^2) reach the driver.
 """
@@ -113,8 +114,10 @@ def vector_kmeans(
     """``rounds`` assign-and-update rounds from the hashed start, then a final assignment."""
     spark = current.sparkSession
     ensure_checkpoint_dir(spark)
-    ratings = current.select("movie_id", "user_id", F.col("rating").cast("double").alias("rating")).persist(
-        StorageLevel.MEMORY_AND_DISK
+    ratings = (
+        current.select("movie_id", "user_id", F.col("rating").cast("double").alias("rating"))
+        .repartition("user_id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     norms = ratings.groupBy("movie_id").agg(F.sum(F.col("rating") * F.col("rating")).alias("xx")).persist(
         StorageLevel.MEMORY_AND_DISK
