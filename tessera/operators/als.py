@@ -7,9 +7,11 @@ not scaled by the key's rating count.
 
 Plan per half step: join the ratings to the fixed side's factors, emit the
 rank*(rank+1)/2 Gram products and rank right-hand-side products per rating, and
-sum them in one ``groupBy(key)``.  Those sums combine map-side, so a movie on a
+sum them in one ``groupBy(key)``.  Movies' sums combine map-side, so a movie on a
 tenth of all ratings costs one partial row per task, not a tenth of the data
-in one task.  The per-key 5x5 solves run batched in a pandas UDF.
+in one task.  Users have few ratings each, which seldom meet in one task before
+they are dealt by user; so the ratings travel, not partial sums of nearly every one.
+The per-key 5x5 solves run batched in a pandas UDF.
 
 Every completed round is written as two Parquet tables under the run's work
 folder.  Reading them back cuts the lineage, and a stopped run resumes from the
@@ -54,9 +56,12 @@ def initial_factors(
 
 
 def normal_equations(
-    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int = 5
+    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int = 5, few: bool = False
 ) -> DataFrame:
-    """(key, n, gram, rhs): Gram upper triangle by rows and right-hand side per key."""
+    """(key, n, gram, rhs): Gram upper triangle by rows and right-hand side per key.
+
+    With ``few``, no key has more ratings than fit into one task, and they are dealt there before they are summed.
+    """
     joined = ratings.select(key, other, "rating").join(
         fixed.select(F.col("id").alias(other), F.col("factors").alias("y")), other
     )
@@ -64,7 +69,7 @@ def normal_equations(
     tri = triangle_index(rank)
     sums = [F.sum(y[i] * y[j]).alias(f"g{i}_{j}") for i, j in tri]
     sums += [F.sum(F.col("rating") * y[i]).alias(f"b{i}") for i in range(rank)]
-    agg = joined.groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
+    agg = (joined.repartition(key) if few else joined).groupBy(key).agg(F.count(F.lit(1)).alias("n"), *sums)
     return agg.select(
         key,
         "n",
