@@ -79,10 +79,10 @@ def normal_equations(
 
 
 def half_step(
-    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int = 5, reg: float = 1.0
+    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int = 5, reg: float = 1.0, few: bool = False
 ) -> DataFrame:
     """(id, factors): the ridge solution for every key that has ratings."""
-    eq = normal_equations(ratings, fixed, key, other, rank)
+    eq = normal_equations(ratings, fixed, key, other, rank, few)
     solve = ridge_solver(rank, reg)
     return eq.select(F.col(key).alias("id"), solve("gram", "rhs").alias("factors"))
 
