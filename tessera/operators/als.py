@@ -88,7 +88,7 @@ def half_step(
 
 
 def equal_component_step(
-    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int = 5, reg: float = 1.0
+    ratings: DataFrame, fixed: DataFrame, key: str, other: str, rank: int = 5, reg: float = 1.0, few: bool = False
 ) -> DataFrame:
     """The half step when every fixed vector is b*(1,...,1): the answer is a*(1,...,1)
     with ``a = sum(r*b) / (rank * sum(b^2) + reg)``, two scalar sums per key.
@@ -99,7 +99,7 @@ def equal_component_step(
     joined = ratings.select(key, other, "rating").join(
         fixed.select(F.col("id").alias(other), F.col("factors")[0].alias("b")), other
     )
-    agg = joined.groupBy(key).agg(
+    agg = (joined.repartition(key) if few else joined).groupBy(key).agg(
         F.sum(F.col("rating") * F.col("b")).alias("num"), F.sum(F.col("b") * F.col("b")).alias("bb")
     )
     a = F.col("num") / (F.lit(float(rank)) * F.col("bb") + F.lit(reg))
@@ -175,7 +175,7 @@ def als(
     else:
         items = initial_factors(ratings, item_col, rank, seed, init)
     for r in range(done + 1, rounds + 1):
-        users = step(ratings, items, user_col, item_col, rank, reg)
+        users = step(ratings, items, user_col, item_col, rank, reg, few=True)
         users.write.mode("overwrite").parquet(f"{work_dir}/round={r}/user")
         users = spark.read.parquet(f"{work_dir}/round={r}/user")
         items = step(ratings, users, item_col, user_col, rank, reg)

@@ -11,7 +11,7 @@ def summed_before_dealt(df) -> bool:
     return plan.index("partial_sum") > plan.index("Exchange")
 
 
-@pytest.mark.parametrize("step", [al.normal_equations, al.half_step])
+@pytest.mark.parametrize("step", [al.normal_equations, al.half_step, al.equal_component_step])
 def test_ratings_are_dealt_before_they_are_summed(spark, step):
     rows = [(u, m, float(1 + (u * m) % 5)) for u in range(12) for m in range(7) if (u + m) % 3]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
